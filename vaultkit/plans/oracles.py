@@ -1,0 +1,15 @@
+"""Reference SQL for the jobs whose result plain SQL can state.
+
+Each query is a ``.sql`` file beside this module, named for the job it
+states, written for DuckDB over the feed tables registered as views under
+their own names.  Tests compare each job with its SQL.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    folder = resources.files("vaultkit.plans") / "sql"
+    return {p.name[:-4]: p.read_text(encoding="utf-8") for p in folder.iterdir() if p.name.endswith(".sql")}
