@@ -38,6 +38,11 @@ class Link:
     parents: tuple[str, ...]  # hub key columns, in hashing order
     extra: tuple[str, ...] = ()  # further stored columns, such as a line number
     per_row: bool = False  # one link row per feed row (no grouping needed)
+    stored_order: tuple[str, ...] = ()  # stored order of parent and extra columns, if not hashing order
+
+    @property
+    def stored_columns(self) -> list[str]:
+        return list(self.stored_order or (*self.parents, *self.extra))
 
 
 @dataclass(frozen=True)

@@ -54,11 +54,12 @@ def link_rows(keyed: DataFrame, link: Link) -> DataFrame:
     per group; a per-row link (one row per feed line) is a plain projection.
     """
     group = [*link.parents, *link.extra]
+    out = link.stored_columns
     if link.per_row:
-        return keyed.select(link.key, *group, F.col(BATCH).alias(LOAD_DATE), F.col(SOURCE).alias(RECORD_SOURCE))
+        return keyed.select(link.key, *out, F.col(BATCH).alias(LOAD_DATE), F.col(SOURCE).alias(RECORD_SOURCE))
     key = composite_hash_key(*link.parents, *[F.col(e).cast("string") for e in link.extra])
     return keyed.groupBy(*group).agg(_earliest()).select(
-        key.alias(link.key), *group, F.col("_first.ld").alias(LOAD_DATE), F.col("_first.rs").alias(RECORD_SOURCE),
+        key.alias(link.key), *out, F.col("_first.ld").alias(LOAD_DATE), F.col("_first.rs").alias(RECORD_SOURCE),
     )
 
 

@@ -205,6 +205,7 @@ def sat_order_product(spark: SparkSession, folder: str, load_time: str = DEFAULT
 
 # Pairs of the order-customer link as originally written, refused beyond this many.
 MAX_CARTESIAN_PAIRS = 50_000_000
+PAIRS_PER_TASK = 200_000
 
 
 def link_order_customer_cartesian(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME,
@@ -223,7 +224,9 @@ def link_order_customer_cartesian(spark: SparkSession, folder: str, load_time: s
     if n_orders * n_customers > max_pairs:
         raise ValueError(f"{n_orders} orders x {n_customers} customers exceeds the cap of {max_pairs} pairs")
     small, big = (orders, customers) if n_orders <= n_customers else (customers, orders)
-    pairs = big.crossJoin(F.broadcast(small))
+    # Spread the larger hub so each task emits a bounded share of the pairs.
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_orders * n_customers // PAIRS_PER_TASK + 1)
+    pairs = big.repartition(slices).crossJoin(F.broadcast(small))
     return pairs.select(
         composite_hash_key("hub_order_id", "hub_customer_id").alias("link_order_customer_id"),
         "hub_customer_id", "hub_order_id",

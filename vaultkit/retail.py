@@ -144,7 +144,8 @@ NARROW_MODEL = Model(
     name="narrow",
     hubs=_hubs(255),
     links=(
-        Link("link_order_customer", "link_order_customer_id", ("hub_order_id", "hub_customer_id")),
+        Link("link_order_customer", "link_order_customer_id", ("hub_order_id", "hub_customer_id"),
+             stored_order=("hub_customer_id", "hub_order_id")),
         Link("link_order_product", "link_order_product_id", ("hub_order_id", "hub_product_id"),
              extra=("row_id",), per_row=True),
     ),
@@ -179,7 +180,8 @@ def wide_model(customer_limit: int = 255) -> Model:
         name="wide",
         hubs=_wide_hubs(customer_limit),
         links=(
-            Link("link_order_customer_wide", "link_order_customer_id", ("hub_order_id", "hub_customer_id")),
+            Link("link_order_customer_wide", "link_order_customer_id", ("hub_order_id", "hub_customer_id"),
+                 stored_order=("hub_customer_id", "hub_order_id")),
             Link("link_order_product_wide", "link_order_product_id", ("hub_order_id", "hub_product_id"),
                  extra=("row_id",)),
         ),
