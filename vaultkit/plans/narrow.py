@@ -246,19 +246,17 @@ def load_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_tim
     """
     checked = checked_rows(raw)
     quarantine = rejected(checked)
-    store.create(QUARANTINE, quarantine.schema)
-    store.append(QUARANTINE, quarantine)
     keyed = V.with_batch(narrow_line_columns(key_narrow(number_lines(accepted(checked)))),
                          F.lit(load_time), F.lit(source))
+    store.create_many({QUARANTINE: quarantine.schema, KEYED_STAGING: keyed.schema})
+    store.append(QUARANTINE, quarantine)
     store.append(KEYED_STAGING, keyed)
     staged = store.read(KEYED_STAGING)
-    counts = [(QUARANTINE, store.read(QUARANTINE).count())]
-    for name in NARROW_MODEL.table_names():  # hubs, then links, then satellites
-        table = table_from_keyed(staged, name)
-        store.create(name, table.schema)
+    tables = {name: table_from_keyed(staged, name) for name in NARROW_MODEL.table_names()}
+    store.create_many({name: t.schema for name, t in tables.items()})
+    for name, table in tables.items():  # hubs, then links, then satellites
         store.append(name, table)
-        counts.append((name, store.read(name).count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    return store.counts([QUARANTINE, *tables])
 
 
 def vault_load_narrow(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME,

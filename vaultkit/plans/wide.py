@@ -163,7 +163,10 @@ def read_vault_table(store: VaultStore, name: str, model: Model = WIDE_MODEL) ->
     """A stored table as the model defines it; satellite end dates are derived on read."""
     df = store.read(name)
     if name.startswith("sat_"):
-        return derive_end_dates(df, model.spec(name).key).select(df.columns)
+        spec = model.spec(name)
+        # A satellite versioned by line id is stored under its parent link's key.
+        key = spec.key if spec.key in df.columns else model.spec(spec.parent).key
+        return derive_end_dates(df, key).select(df.columns)
     return df
 
 
@@ -184,21 +187,20 @@ def load_wide(spark: SparkSession, raw: DataFrame, store: VaultStore, model: Mod
     """
     checked = checked_lines(raw)
     quarantine = rejected(checked).select(*LINE_KEY, REASONS)
-    store.create(QUARANTINE, quarantine.schema)
-    store.append(QUARANTINE, quarantine)
     keyed = V.with_batch(key_wide(accepted(checked)), "extract_ts", "record_source")
-    store.create(STAGED, keyed.schema)
+    store.create_many({QUARANTINE: quarantine.schema, STAGED: keyed.schema})
+    store.append(QUARANTINE, quarantine)
     store.append(STAGED, keyed)
     staged = store.read(STAGED)
-    counts = [(QUARANTINE, store.read(QUARANTINE).count())]
-    for name in model.table_names():
-        lines = store.read("link_order_product_wide") if name == "sat_order_product_wide" else None
-        table = table_from_keyed(staged, name, model, lines)
-        store.create(name, table.schema)
+    tables = {name: table_from_keyed(staged, name, model) for name in model.table_names()}
+    store.create_many({name: t.schema for name, t in tables.items()})
+    for name in model.table_names():  # hubs, then links, then satellites
+        table = tables[name]
+        if name == "sat_order_product_wide":
+            table = table_from_keyed(staged, name, model, store.read("link_order_product_wide"))
         store.append(name, _insert_only(table))
-        counts.append((name, store.read(name).count()))
     store.record_batches(LOAD_JOB, staged.select(batch_text("extract_ts").alias("batch")).distinct(), "complete")
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    return store.counts([QUARANTINE, *model.table_names()])
 
 
 def vault_load_wide(spark: SparkSession, folder: str) -> DataFrame:

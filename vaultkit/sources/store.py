@@ -85,12 +85,16 @@ class VaultStore:
         self.root = root.rstrip("/")
         # Schemas this instance declared or read, so repeated reads skip the catalog scan.
         self._declared: dict[str, T.StructType] = {}
+        # Tables this instance has written to, so reads skip the existence probe.
+        self._written: set[str] = set()
 
     # -- paths and existence ------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        if name in self._written:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -100,9 +104,15 @@ class VaultStore:
     # -- declared schemas ---------------------------------------------------
     def declare(self, name: str, schema: T.StructType) -> None:
         """Record the declared schema of a table (a newer entry supersedes older ones)."""
-        row = [(name, schema.json(), _now())]
-        self.spark.createDataFrame(row, _CATALOG_SCHEMA).write.mode("append").parquet(self.path(CATALOG))
-        self._declared[name] = schema
+        self.declare_many({name: schema})
+
+    def declare_many(self, schemas: dict[str, T.StructType]) -> None:
+        """Record several declared schemas in one catalog write."""
+        if not schemas:
+            return
+        rows = [(name, schema.json(), _now()) for name, schema in schemas.items()]
+        self.spark.createDataFrame(rows, _CATALOG_SCHEMA).write.mode("append").parquet(self.path(CATALOG))
+        self._declared.update(schemas)
 
     def declared_schema(self, name: str, refresh: bool = False) -> T.StructType | None:
         if name in self._declared and not refresh:
@@ -118,23 +128,40 @@ class VaultStore:
         return schema
 
     def create(self, name: str, schema: T.StructType) -> bool:
-        """Create an empty table with its declared schema when absent; True if created."""
-        if name in self._declared or self.exists(name):
-            return False
-        self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
-        self.declare(name, schema)
-        return True
+        """Declare a table when absent; True if it was new."""
+        return bool(self.create_many({name: schema}))
+
+    def create_many(self, schemas: dict[str, T.StructType]) -> list[str]:
+        """Declare every table of ``schemas`` that the store lacks, in one catalog write."""
+        new = {n: s for n, s in schemas.items() if self.declared_schema(n) is None and not self.exists(n)}
+        self.declare_many(new)
+        return list(new)
 
     # -- data ---------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
+        """A table with its declared schema; a declared table with no rows yet reads empty."""
         schema = self.declared_schema(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields]))
-        return reader.parquet(self.path(name))
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        nullable = T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+        if name not in self._written and not self.exists(name):
+            return self.spark.createDataFrame([], nullable)
+        return self.spark.read.schema(nullable).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
+        self._written.add(name)
+
+    def counts(self, names: list[str]) -> DataFrame:
+        """``table_name, rows`` for the named tables, counted in one job."""
+        parts = [self.read(n).select(F.lit(n).alias("table_name")) for n in names]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        counted = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+        order = self.spark.createDataFrame([(n,) for n in names], "table_name string")
+        return order.join(counted, "table_name", "left").select(
+            "table_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
     def write_new(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a snapshot to a fresh location and point ``name`` at it."""
