@@ -131,3 +131,33 @@ def test_wide_validation_adds_ids_postal_code_and_ship_date(spark):
 def test_reasons_are_an_empty_array_not_null(spark):
     df = spark.createDataFrame([_narrow_row()], NARROW_SCHEMA)
     assert with_reasons(df, NARROW_RULES).select(F.size(REASONS)).first()[0] == 0
+
+
+def test_number_shapes_match_their_regular_expressions(spark):
+    """The number-shape checks accept exactly the plain forms, on many texts."""
+    import itertools
+    import re
+
+    from vaultkit.functions.measures import (
+        is_below_one_integer,
+        is_five_digits,
+        is_plain_decimal,
+        is_plain_integer,
+        is_unit_fraction,
+    )
+
+    alphabet = ["0", "1", "2", "9", ".", "-", "a", " "]
+    texts = ["".join(p) for n in range(0, 5) for p in itertools.product(alphabet, repeat=n)]
+    texts += ["00001", "1.0000", "1.00001", "0.999", "-0.0", "-0", "12345", "1234", "١٢", "1e5", "+1", "٣"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    t = F.col("t")
+    got = df.select("t", is_plain_decimal(t).alias("d"), is_plain_integer(t).alias("i"),
+                    is_below_one_integer(t).alias("b"), is_unit_fraction(t).alias("u"),
+                    is_five_digits(t).alias("f")).collect()
+    for r in got:
+        s = r.t
+        assert r.d == bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", s)), s
+        assert r.i == bool(re.fullmatch(r"-?[0-9]+", s)), s
+        assert r.b == bool(re.fullmatch(r"-[0-9]+|0+", s)), s
+        assert r.u == bool(re.fullmatch(r"-?0+(\.0+)?|0+\.[0-9]+|0*1(\.0+)?", s)), s
+        assert r.f == bool(re.fullmatch(r"[0-9]{5}", s)), s

@@ -20,6 +20,7 @@ PLAIN_INTEGER = r"^-?[0-9]+$"
 UNIT_INTERVAL = r"^(-?0+(\.0+)?|0+\.[0-9]+|0*1(\.0+)?)$"
 # Plain integers whose value is below one: zero or any negative number.
 BELOW_ONE_INTEGER = r"^(-[0-9]+|0+)$"
+FIVE_DIGITS = r"^[0-9]{5}$"
 
 # Warehouse types of the four measures.
 SALES_TYPE = "decimal(15,2)"
@@ -38,14 +39,38 @@ def cleaned(c: Column | str) -> Column:
     return F.when(t != F.lit(""), t)
 
 
+def is_plain_integer(t: Column) -> Column:
+    """Optional minus sign followed by one or more ASCII digits."""
+    return t.rlike(PLAIN_INTEGER)
+
+
+def is_plain_decimal(t: Column) -> Column:
+    """Optional minus sign, digits, and optionally a point followed by digits."""
+    return t.rlike(PLAIN_DECIMAL)
+
+
+def is_below_one_integer(t: Column) -> Column:
+    """A plain integer whose value is below one: zero or negative."""
+    return t.rlike(BELOW_ONE_INTEGER)
+
+
+def is_unit_fraction(t: Column) -> Column:
+    """A plain decimal whose value lies in [0, 1] (minus zero included)."""
+    return t.rlike(UNIT_INTERVAL)
+
+
+def is_five_digits(t: Column) -> Column:
+    return t.rlike(FIVE_DIGITS)
+
+
 def parse_decimal(c: Column | str, type_name: str) -> Column:
     t = cleaned(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(type_name))
+    return F.when(is_plain_decimal(t), t.try_cast(type_name))
 
 
 def parse_integer(c: Column | str, type_name: str = QUANTITY_TYPE) -> Column:
     t = cleaned(c)
-    return F.when(t.rlike(PLAIN_INTEGER), t.try_cast(type_name))
+    return F.when(is_plain_integer(t), t.try_cast(type_name))
 
 
 def typed_measures(sales="sales", quantity="quantity", discount="discount", profit="profit") -> list[Column]:

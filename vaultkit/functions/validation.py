@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultkit.functions.measures import (
-    BELOW_ONE_INTEGER,
-    PLAIN_DECIMAL,
-    PLAIN_INTEGER,
-    UNIT_INTERVAL,
     cleaned,
+    is_below_one_integer,
+    is_five_digits,
+    is_plain_decimal,
+    is_plain_integer,
+    is_unit_fraction,
 )
 
 REASONS = "reasons"
@@ -59,22 +60,25 @@ def reason_codes(rules: Rules) -> Column:
         checks.append(_reason(v.isNotNull() & ~F.upper(v).isin([a.upper() for a in allowed]), f"domain:{c}"))
     for c in rules.decimals:
         v = cleaned(c)
-        checks.append(_reason(v.isNotNull() & ~v.rlike(PLAIN_DECIMAL), f"type:{c}"))
+        checks.append(_reason(v.isNotNull() & ~is_plain_decimal(v), f"type:{c}"))
     for c in rules.integers:
         v = cleaned(c)
-        checks.append(_reason(v.isNotNull() & ~v.rlike(PLAIN_INTEGER), f"type:{c}"))
+        checks.append(_reason(v.isNotNull() & ~is_plain_integer(v), f"type:{c}"))
     for c in rules.positive_integers:
         v = cleaned(c)
-        checks.append(_reason(v.isNotNull() & v.rlike(PLAIN_INTEGER) & v.rlike(BELOW_ONE_INTEGER), f"range:{c}"))
+        checks.append(_reason(v.isNotNull() & is_below_one_integer(v), f"range:{c}"))
     for c in rules.fractions:
         v = cleaned(c)
-        checks.append(_reason(v.isNotNull() & ~v.rlike(UNIT_INTERVAL), f"range:{c}"))
+        checks.append(_reason(v.isNotNull() & ~is_unit_fraction(v), f"range:{c}"))
     for c in rules.five_digit:
         raw = F.col(c)
-        checks.append(_reason(raw.isNotNull() & ~F.trim(raw).rlike(r"^[0-9]{5}$"), f"type:{c}"))
+        checks.append(_reason(raw.isNotNull() & ~is_five_digits(F.trim(raw)), f"type:{c}"))
     for early, late in rules.ordered_dates:
         checks.append(_reason(F.col(late) < F.col(early), f"range:{late}"))
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+    # array_except drops the NULLs of passed checks and repeated codes; both it
+    # and sort_array compile to Java, unlike lambda-based array functions.
+    no_code = F.array(F.lit(None).cast("string"))
+    return F.sort_array(F.array_except(F.array(*checks), no_code))
 
 
 def _is_missing(c: str) -> Column:

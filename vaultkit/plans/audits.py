@@ -86,7 +86,7 @@ def audit_sat_conflicts(spark: SparkSession, folder: str, load_time: str = N.DEF
 
 def audit_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys that per-extract loads without a stored-key check would insert twice or more."""
-    w = W.accepted_lines(read_order_lines(spark, folder))
+    w = W.accepted_rows(read_order_lines(spark, folder))
     parts = []
     for hub in WIDE_MODEL.hubs:
         per_extract = w.select(F.col(hub.business_key).alias("business_key"), "extract_ts").distinct()
@@ -108,7 +108,7 @@ def audit_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     line_product = A.orphans(w, catalog, "hash_key").groupBy("hash_key").agg(
         F.min("product_id").alias("business_key"), F.count(F.lit(1)).alias("rows"))
     crm = read_customer_updates(spark, folder).distinct().withColumn("hash_key", hash_key("customer_id"))
-    hub = W.accepted_lines(read_order_lines(spark, folder)).select(hash_key("customer_id").alias("hash_key"))
+    hub = W.accepted_rows(read_order_lines(spark, folder)).select(hash_key("customer_id").alias("hash_key"))
     crm_customer = A.orphans(crm, hub, "hash_key").groupBy("hash_key").agg(
         F.min("customer_id").alias("business_key"), F.count(F.lit(1)).alias("rows"))
     return (line_product.select(F.lit("line_product").alias("relation"), "hash_key", "business_key", "rows")
@@ -132,7 +132,7 @@ def column_rules(name: str, columns: list[str]) -> tuple[list[str], dict[str, in
 
 def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the declared not-null rules and text limits, per wide table and column."""
-    tables = W.WideTables(W.keyed_feed(read_order_lines(spark, folder)).checkpoint(eager=True))
+    tables = W.wide_tables(spark, folder, materialize=True)
     parts = []
     for name in WIDE_MODEL.table_names():
         df = tables[name]

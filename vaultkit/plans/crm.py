@@ -103,7 +103,7 @@ def hub_multi_source(spark: SparkSession, folder: str) -> DataFrame:
     Each key records the earliest load time across both sources and the
     source of the row at that time.
     """
-    lines = W.accepted_lines(read_order_lines(spark, folder)).select(
+    lines = W.accepted_rows(read_order_lines(spark, folder)).select(
         "customer_id", F.col("extract_ts").alias(V.BATCH), F.col("record_source").alias(V.SOURCE))
     crm = read_customer_updates(spark, folder).select(
         "customer_id", F.col("changed_at").alias(V.BATCH), F.lit("crm").alias(V.SOURCE))

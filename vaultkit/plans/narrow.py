@@ -140,6 +140,17 @@ class NarrowTables(Mapping):
     def __len__(self) -> int:
         return len(self._names)
 
+    def line_measures(self) -> DataFrame:
+        """One row per accepted line with its order key, product key and typed measures.
+
+        The line link and line satellite hold exactly these rows, one per
+        line; reports that never show a line number read them from here and
+        skip numbering the lines.
+        """
+        if self._rows is None:
+            self._rows = keyed_rows(self._raw, self._load_time, self._source)
+        return self._rows.select("hub_order_id", "hub_product_id", *typed_measures())
+
 
 def narrow_tables(raw: DataFrame, load_time: str = DEFAULT_LOAD_TIME,
                   source: str = DEFAULT_SOURCE) -> NarrowTables:

@@ -291,6 +291,205 @@ FROM starts WHERE prev IS NULL OR prev <> hd
 """
 
 
+SAT_CUSTOMER_LOCATION = NARROW_KEYED + f"""
+, counts AS (SELECT hub_customer_id, hd_location, count(*) AS n FROM k GROUP BY hub_customer_id, hd_location),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hub_customer_id ORDER BY n DESC, hd_location)
+                              AS rn FROM counts) WHERE rn = 1),
+vals AS (
+  SELECT k.hub_customer_id, k.country, k.region, k.state, k.city, CAST(k.postal_code AS VARCHAR) AS pc,
+    row_number() OVER (PARTITION BY k.hub_customer_id ORDER BY k.country NULLS LAST, k.region NULLS LAST,
+      k.state NULLS LAST, k.city NULLS LAST, CAST(k.postal_code AS VARCHAR) NULLS LAST) AS rn
+  FROM k JOIN win ON k.hub_customer_id = win.hub_customer_id AND k.hd_location = win.hd_location)
+SELECT win.hub_customer_id, {_LOAD} AS load_date, CAST(NULL AS TIMESTAMP) AS load_end_date,
+  win.hd_location AS hash_diff, {_SOURCE} AS record_source, v.country, v.region, v.state, v.city,
+  v.pc AS postal_code
+FROM win JOIN vals v ON v.hub_customer_id = win.hub_customer_id AND v.rn = 1
+"""
+
+
+def _wide_sat(key: str, key_name: str, hd: str, attrs: list[tuple[str, str]]) -> str:
+    """Versions of a wide satellite: winner per key and extract, a version where the hash changes."""
+    sel = ", ".join(f"{expr} AS {name}" for name, expr in attrs)
+    names = [n for n, _ in attrs]
+    order = ", ".join(f"r.{n} NULLS LAST" for n in names)
+    return WIDE_KEYED + f"""
+, r AS (SELECT {key} AS k, extract_ts, {hd} AS hd, record_source, {sel} FROM w),
+per AS (SELECT k, extract_ts, hd, count(*) AS n, min(record_source) AS rs FROM r GROUP BY k, extract_ts, hd),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k, extract_ts ORDER BY n DESC, hd) AS rn
+                       FROM per) WHERE rn = 1),
+vals AS (SELECT r.*, row_number() OVER (PARTITION BY r.k, r.extract_ts ORDER BY {order}) AS rn
+         FROM r JOIN win ON r.k = win.k AND r.extract_ts = win.extract_ts AND r.hd = win.hd),
+chosen AS (SELECT win.k, win.extract_ts, win.hd, win.rs, {", ".join("v." + n for n in names)}
+           FROM win JOIN vals v ON v.k = win.k AND v.extract_ts = win.extract_ts AND v.rn = 1),
+starts AS (SELECT *, lag(hd) OVER (PARTITION BY k ORDER BY extract_ts) AS prev FROM chosen)
+SELECT k AS {key_name}, extract_ts AS load_date, lead(extract_ts) OVER (PARTITION BY k ORDER BY extract_ts)
+  AS load_end_date, hd AS hash_diff, rs AS record_source, {", ".join(names)}
+FROM starts WHERE prev IS NULL OR prev <> hd
+"""
+
+
+SAT_CUSTOMER_WIDE = _wide_sat("hub_customer_id", "hub_customer_id", _hc("customer_name", "segment"),
+                              [("customer_name", "customer_name"), ("segment", "segment")])
+SAT_CUSTOMER_LOCATION_WIDE = _wide_sat(
+    "hub_customer_id", "hub_customer_id", _hc("country", "region", "state", "city", "postal_code"),
+    [(c, c) for c in ("country", "region", "state", "city", "postal_code")])
+SAT_PRODUCT_WIDE = _wide_sat("hub_product_id", "hub_product_id", _hc("product_name", "category", "sub_category"),
+                             [(c, c) for c in ("product_name", "category", "sub_category")])
+
+SAT_ORDER_PRODUCT_WIDE = f"""
+WITH versions AS ({_wide_sat("row_id", "row_id", _hc("sales", "quantity", "discount", "profit"),
+                             [("sales", "t_sales"), ("quantity", "t_quantity"), ("discount", "t_discount"),
+                              ("profit", "t_profit")])}),
+lines AS ({LINK_ORDER_PRODUCT_WIDE})
+SELECT l.link_order_product_id, v.load_date, v.load_end_date, v.hash_diff, v.record_source, v.sales,
+  v.quantity, v.discount, v.profit
+FROM versions v JOIN lines l USING (row_id)
+"""
+
+# Accepted narrow rows numbered in the order of their 13 staging columns.
+_NUMBERED = NARROW_KEYED + """
+, n AS (SELECT *, CAST(row_number() OVER (ORDER BY ship_mode NULLS LAST, segment NULLS LAST, country NULLS LAST,
+          city NULLS LAST, state NULLS LAST, postal_code NULLS LAST, region NULLS LAST, category NULLS LAST,
+          sub_category NULLS LAST, sales NULLS LAST, quantity NULLS LAST, discount NULLS LAST,
+          profit NULLS LAST) AS BIGINT) AS row_id FROM k)
+"""
+
+ROW_ID_ASSIGN = _NUMBERED + """
+SELECT ship_mode, segment, country, city, state, postal_code, region, category, sub_category, sales, quantity,
+  discount, profit, row_id FROM n
+"""
+
+CAST_MEASURES = _NUMBERED + """
+SELECT row_id, t_sales AS sales, t_quantity AS quantity, t_discount AS discount, t_profit AS profit FROM n
+"""
+
+LINK_ORDER_PRODUCT = _NUMBERED + f"""
+SELECT {_hc('hub_order_id', 'hub_product_id', 'CAST(row_id AS VARCHAR)')} AS link_order_product_id,
+  hub_order_id, hub_product_id, row_id, {_LOAD} AS load_date, {_SOURCE} AS record_source FROM n
+"""
+
+SAT_ORDER_PRODUCT = _NUMBERED + f"""
+SELECT {_hc('hub_order_id', 'hub_product_id', 'CAST(row_id AS VARCHAR)')} AS link_order_product_id,
+  {_LOAD} AS load_date, CAST(NULL AS TIMESTAMP) AS load_end_date,
+  {_h('sales || quantity || discount || profit')} AS hash_diff, {_SOURCE} AS record_source,
+  t_sales AS sales, t_quantity AS quantity, t_discount AS discount, t_profit AS profit FROM n
+"""
+
+V_ORDER_DETAILS = _NUMBERED + _PRODUCT_SPELLING + """
+, ord AS (SELECT hub_order_id, min(bk_order) AS order_id, min(ship_mode) AS ship_mode FROM k GROUP BY hub_order_id),
+pid AS (SELECT hub_product_id, min(bk_product) AS product_id FROM k GROUP BY hub_product_id)
+SELECT o.order_id, o.ship_mode, pid.product_id, p.sub_category AS product_name, p.category, p.sub_category,
+  n.t_quantity AS quantity, n.t_sales AS sales, n.t_discount AS discount, n.t_profit AS profit, n.row_id
+FROM n JOIN ord o USING (hub_order_id) JOIN prod p USING (hub_product_id) JOIN pid USING (hub_product_id)
+"""
+
+V_CURRENT_PRODUCTS = NARROW_KEYED + _PRODUCT_SPELLING + f"""
+, pid AS (SELECT hub_product_id, min(bk_product) AS product_id FROM k GROUP BY hub_product_id)
+SELECT hub_product_id, pid.product_id, p.sub_category AS product_name, p.category, p.sub_category,
+  {_LOAD} AS hub_load_date, {_LOAD} AS sat_load_date
+FROM pid JOIN prod p USING (hub_product_id)
+"""
+
+KEY_STAGING = f"""
+WITH b AS (
+  SELECT *,
+    segment || '|' || country || '|' || city || '|' || state || '|' || {_ZIP} AS bk_customer,
+    category || '|' || sub_category AS bk_product,
+    ship_mode || '|' || city || '|' || {_ZIP} AS bk_order
+  FROM retail_staging),
+h AS (SELECT *, {_h('bk_customer')} AS hub_customer_id, {_h('bk_product')} AS hub_product_id,
+        {_h('bk_order')} AS hub_order_id FROM b)
+SELECT *, {_hc('hub_order_id', 'hub_customer_id')} AS link_order_customer_id,
+  {_h('segment')} AS hd_customer, {_h("country || region || state || city || " + _ZIP)} AS hd_location,
+  {_h('category || sub_category')} AS hd_product, {_h('ship_mode')} AS hd_order,
+  {_h('sales || quantity || discount || profit')} AS hd_line
+FROM h
+"""
+
+# Change feeds: the record ingested last wins per key and effective time, then the smallest hash.
+def _change_feed(table: str, key: str, hub_key: str, attrs: list[str], source: str) -> str:
+    cols = ", ".join(attrs)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM {table}),
+hd AS (SELECT *, {_hc(*attrs)} AS hash_diff FROM d),
+surv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}, changed_at
+           ORDER BY ingested_at DESC, hash_diff, {", ".join(a + " NULLS LAST" for a in attrs)}) AS rn FROM hd)
+         WHERE rn = 1),
+starts AS (SELECT *, lag(hash_diff) OVER (PARTITION BY {key} ORDER BY changed_at) AS prev FROM surv)
+SELECT {key}, {_h(key)} AS {hub_key}, changed_at AS load_date,
+  lead(changed_at) OVER (PARTITION BY {key} ORDER BY changed_at) AS load_end_date, {cols}, hash_diff,
+  '{source}' AS record_source
+FROM starts WHERE prev IS NULL OR prev <> hash_diff
+"""
+
+
+CRM_CUSTOMER_LOAD = _change_feed("customer_updates", "customer_id", "hub_customer_id",
+                                 ["customer_name", "segment", "country", "region", "state", "city", "postal_code"],
+                                 "crm")
+CATALOG_PRODUCT_LOAD = _change_feed("product_updates", "product_id", "hub_product_id",
+                                    ["product_name", "category", "sub_category"], "pim")
+
+SAT_SCD2 = f"""
+WITH v AS ({CRM_CUSTOMER_LOAD})
+SELECT hub_customer_id, load_date, lead(load_date) OVER (PARTITION BY hub_customer_id ORDER BY load_date)
+  AS load_end_date, hash_diff FROM v
+"""
+
+HUB_MULTI_SOURCE = WIDE_KEYED + f"""
+, src AS (SELECT customer_id, extract_ts AS ts, record_source AS rs FROM w
+          UNION ALL SELECT customer_id, changed_at, 'crm' FROM customer_updates),
+k AS (SELECT {_h('customer_id')} AS hub_customer_id, * FROM src),
+f AS (SELECT hub_customer_id, min(ts) AS first_ts FROM k GROUP BY hub_customer_id)
+SELECT k.hub_customer_id, min(k.customer_id) AS customer_id, f.first_ts AS load_date,
+  min(CASE WHEN k.ts = f.first_ts THEN k.rs END) AS record_source
+FROM k JOIN f USING (hub_customer_id) GROUP BY k.hub_customer_id, f.first_ts
+"""
+
+AUDIT_FOREIGN_KEY = WIDE_KEYED + f"""
+, cat AS (SELECT DISTINCT {_h('product_id')} AS hk FROM product_updates),
+lp AS (SELECT 'line_product' AS relation, hub_product_id AS hash_key, min(product_id) AS business_key,
+         CAST(count(*) AS BIGINT) AS rows
+       FROM w WHERE hub_product_id NOT IN (SELECT hk FROM cat) GROUP BY hub_product_id),
+crm AS (SELECT DISTINCT * FROM customer_updates),
+cc AS (SELECT 'crm_customer' AS relation, {_h('customer_id')} AS hash_key, min(customer_id) AS business_key,
+         CAST(count(*) AS BIGINT) AS rows
+       FROM crm WHERE {_h('customer_id')} NOT IN (SELECT hub_customer_id FROM w) GROUP BY 2)
+SELECT * FROM lp UNION ALL SELECT * FROM cc
+"""
+
+AUDIT_PRIMARY_KEY = NARROW_KEYED + """
+SELECT 'hub_customer' AS table_name, hub_customer_id AS hash_key, CAST(count(DISTINCT bk_customer) AS BIGINT)
+  AS copies FROM k GROUP BY 2 HAVING count(DISTINCT bk_customer) > 1
+UNION ALL SELECT 'hub_product', hub_product_id, count(DISTINCT bk_product) FROM k GROUP BY 2
+  HAVING count(DISTINCT bk_product) > 1
+UNION ALL SELECT 'hub_order', hub_order_id, count(DISTINCT bk_order) FROM k GROUP BY 2
+  HAVING count(DISTINCT bk_order) > 1
+UNION ALL SELECT 'sat_customer', hub_customer_id, count(DISTINCT segment) FROM k GROUP BY 2
+  HAVING count(DISTINCT segment) > 1
+UNION ALL SELECT 'sat_customer_location', hub_customer_id,
+  count(DISTINCT row(country, region, state, city, postal_code)) FROM k GROUP BY 2
+  HAVING count(DISTINCT row(country, region, state, city, postal_code)) > 1
+UNION ALL SELECT 'sat_product', hub_product_id, count(DISTINCT row(category, sub_category)) FROM k GROUP BY 2
+  HAVING count(DISTINCT row(category, sub_category)) > 1
+UNION ALL SELECT 'sat_order', hub_order_id, count(DISTINCT ship_mode) FROM k GROUP BY 2
+  HAVING count(DISTINCT ship_mode) > 1
+"""
+
+AUDIT_ORDER_CUSTOMERS = NARROW_KEYED + """
+SELECT hub_order_id, min(bk_order) AS order_id, CAST(count(DISTINCT hub_customer_id) AS BIGINT) AS customers
+FROM k GROUP BY hub_order_id HAVING count(DISTINCT hub_customer_id) >= 2
+"""
+
+STAGE_WIDE = f"""
+SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, city,
+  state, postal_code, region, product_id, product_name, category, sub_category,
+  {_typed('sales', 'DECIMAL(15,2)')} AS sales, {_typed('quantity', 'INTEGER')} AS quantity,
+  {_typed('discount', 'DECIMAL(5,4)')} AS discount, {_typed('profit', 'DECIMAL(15,2)')} AS profit,
+  extract_ts, received_at, record_source
+FROM (SELECT DISTINCT * FROM order_lines)
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -318,4 +517,24 @@ def oracle_queries() -> dict[str, str]:
         "audit_unique_key": AUDIT_UNIQUE_KEY,
         "late_rows_report": LATE_ROWS_REPORT,
         "sat_order_wide": SAT_ORDER_WIDE,
+        "sat_customer_location": SAT_CUSTOMER_LOCATION,
+        "sat_customer_wide": SAT_CUSTOMER_WIDE,
+        "sat_customer_location_wide": SAT_CUSTOMER_LOCATION_WIDE,
+        "sat_product_wide": SAT_PRODUCT_WIDE,
+        "sat_order_product_wide": SAT_ORDER_PRODUCT_WIDE,
+        "row_id_assign": ROW_ID_ASSIGN,
+        "cast_measures": CAST_MEASURES,
+        "link_order_product": LINK_ORDER_PRODUCT,
+        "sat_order_product": SAT_ORDER_PRODUCT,
+        "v_order_details": V_ORDER_DETAILS,
+        "v_current_products": V_CURRENT_PRODUCTS,
+        "key_staging": KEY_STAGING,
+        "crm_customer_load": CRM_CUSTOMER_LOAD,
+        "catalog_product_load": CATALOG_PRODUCT_LOAD,
+        "sat_scd2": SAT_SCD2,
+        "hub_multi_source": HUB_MULTI_SOURCE,
+        "audit_foreign_key": AUDIT_FOREIGN_KEY,
+        "audit_primary_key": AUDIT_PRIMARY_KEY,
+        "audit_order_customers": AUDIT_ORDER_CUSTOMERS,
+        "stage_wide": STAGE_WIDE,
     }

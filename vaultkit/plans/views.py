@@ -68,6 +68,16 @@ def order_details(t: Tables) -> DataFrame:
                     "quantity", "sales", "discount", "profit", "row_id"))
 
 
+def line_details(t: N.NarrowTables) -> DataFrame:
+    """``order_details`` without line numbers, for reports that aggregate over lines."""
+    orders = t["hub_order"].select("hub_order_id", "order_id").join(
+        current(t["sat_order"]).select("hub_order_id", "ship_mode"), "hub_order_id")
+    products = t["hub_product"].select("hub_product_id", "product_id").join(
+        current(t["sat_product"]).select("hub_product_id", "product_name", "category", "sub_category"),
+        "hub_product_id")
+    return t.line_measures().join(orders, "hub_order_id").join(products, "hub_product_id")
+
+
 # -- reports over the views ---------------------------------------------------------
 def category_sales(details: DataFrame) -> DataFrame:
     return (details.groupBy("category", "sub_category")
@@ -108,12 +118,12 @@ def v_order_details(spark: SparkSession, folder: str, load_time: str = N.DEFAULT
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales, profit and quantity per category and sub-category, highest profit first."""
-    return category_sales(order_details(_tables(spark, folder, N.DEFAULT_LOAD_TIME, N.DEFAULT_SOURCE)))
+    return category_sales(line_details(_tables(spark, folder, N.DEFAULT_LOAD_TIME, N.DEFAULT_SOURCE)))
 
 
 def category_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit and exact distinct orders per category."""
-    return category_orders(order_details(_tables(spark, folder, N.DEFAULT_LOAD_TIME, N.DEFAULT_SOURCE)))
+    return category_orders(line_details(_tables(spark, folder, N.DEFAULT_LOAD_TIME, N.DEFAULT_SOURCE)))
 
 
 def customer_lookup(spark: SparkSession, folder: str, customer_id: str | None = None) -> DataFrame:
@@ -153,7 +163,7 @@ def reconcile_vault_to_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts and measure totals of accepted staging rows against the loaded vault."""
     raw = read_narrow(spark, folder)
     staged = N.accepted_narrow(raw).select(*typed_measures())
-    details = order_details(N.narrow_tables(raw))
+    details = line_details(N.narrow_tables(raw))
 
     def totals(df: DataFrame, side: str) -> DataFrame:
         return df.agg(

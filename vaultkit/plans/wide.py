@@ -57,8 +57,26 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(list(LINE_KEY))
 
 
+def by_line(raw: DataFrame) -> DataFrame:
+    """Place feed rows by line id.
+
+    Every line-level step (removing exact repeats, the latest state of a
+    line, the line link and the line satellite) groups by line id, so one
+    exchange on ``row_id`` serves them all; a line has only a few rows, so
+    the placement cannot skew, and per-row validation then runs on every
+    partition instead of in the scan's few tasks.
+    """
+    return raw.repartition("row_id")
+
+
 def checked_lines(raw: DataFrame) -> DataFrame:
-    return with_reasons(distinct_lines(raw), WIDE_RULES)
+    """Feed rows with their reason codes, before de-duplication.
+
+    Validation is row-local and exact copies get the same codes, so checking
+    before de-duplicating lets each caller filter and project first and
+    shuffle only the columns it keeps.
+    """
+    return with_reasons(raw, WIDE_RULES)
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -76,19 +94,41 @@ def stage_wide(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("staged")
 
 
+def rejected_lines(raw: DataFrame) -> DataFrame:
+    """Distinct rejected rows: line id, extract time and reason codes."""
+    return distinct_lines(rejected(checked_lines(raw)).select(*LINE_KEY, REASONS))
+
+
 def validate_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rejected rows with all their reason codes."""
-    return rejected(checked_lines(read_order_lines(spark, folder))).select(*LINE_KEY, REASONS)
+    return rejected_lines(read_order_lines(spark, folder))
 
 
-def accepted_lines(raw: DataFrame) -> DataFrame:
-    """W: the distinct feed rows that pass validation."""
+def accepted_rows(raw: DataFrame) -> DataFrame:
+    """Feed rows that pass validation, exact repeats still in.
+
+    Enough for every result that takes minima, maxima or distinct values,
+    where a repeated row changes nothing; it saves a shuffle of the feed.
+    """
     return accepted(checked_lines(raw))
 
 
-def keyed_feed(raw: DataFrame) -> DataFrame:
-    """W with hash keys, hash diffs, typed measures and its extract as the batch."""
-    return V.with_batch(key_wide(accepted_lines(raw)), "extract_ts", "record_source")
+def accepted_lines(raw: DataFrame) -> DataFrame:
+    """W: the distinct feed rows that pass validation.
+
+    Rows are placed by line id first, so the de-duplication that follows
+    needs no exchange of its own.
+    """
+    return distinct_lines(accepted_rows(by_line(raw)))
+
+
+def keyed_feed(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """W with hash keys, hash diffs, typed measures and its extract as the batch.
+
+    With ``distinct=False`` exact repeats stay in, for hubs and links.
+    """
+    rows = accepted_lines(raw) if distinct else accepted_rows(raw)
+    return V.with_batch(key_wide(rows), "extract_ts", "record_source")
 
 
 # -- the ten tables -----------------------------------------------------------------
@@ -115,16 +155,27 @@ def table_from_keyed(keyed: DataFrame, name: str, model: Model = WIDE_MODEL,
 
 
 class WideTables(Mapping):
-    """The ten wide tables of a feed as lazy frames over one keyed frame."""
+    """The ten wide tables of a feed as lazy frames.
+
+    Hubs and links take minima over their rows, so they read the keyed feed
+    with exact repeats still in (``keyed_rows``) and skip a de-duplication
+    shuffle; satellites count rows and read the de-duplicated feed.
+    """
 
-    def __init__(self, keyed: DataFrame, model: Model = WIDE_MODEL):
+    def __init__(self, keyed: DataFrame, model: Model = WIDE_MODEL, keyed_rows: DataFrame | None = None):
         self.keyed, self.model = keyed, model
+        self.keyed_rows = keyed_rows if keyed_rows is not None else keyed
         self._names = model.table_names()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)
-        return table_from_keyed(self.keyed, name, self.model)
+        if name.startswith(("hub_", "link_")):
+            return table_from_keyed(self.keyed_rows, name, self.model)
+        lines = None
+        if name == "sat_order_product_wide":
+            lines = table_from_keyed(self.keyed_rows, "link_order_product_wide", self.model)
+        return table_from_keyed(self.keyed, name, self.model, lines)
 
     def __iter__(self):
         return iter(self._names)
@@ -133,8 +184,18 @@ class WideTables(Mapping):
         return len(self._names)
 
 
-def wide_tables(spark: SparkSession, folder: str) -> WideTables:
-    return WideTables(keyed_feed(read_order_lines(spark, folder)))
+def wide_tables(spark: SparkSession, folder: str, materialize: bool = False) -> WideTables:
+    """The wide tables of the feed in ``folder``.
+
+    ``materialize=True`` checkpoints the keyed, de-duplicated feed once, for
+    reports that join several tables and would otherwise validate, hash and
+    de-duplicate the feed once per table.
+    """
+    raw = read_order_lines(spark, folder)
+    if materialize:
+        keyed = keyed_feed(raw).checkpoint(eager=True)
+        return WideTables(keyed)
+    return WideTables(keyed_feed(raw), keyed_rows=keyed_feed(raw, distinct=False))
 
 
 def _table_query(name: str):
@@ -185,9 +246,8 @@ def load_wide(spark: SparkSession, raw: DataFrame, store: VaultStore, model: Mod
     The extracts loaded are recorded in the store's ledger.  Returns
     ``table_name, rows`` with the rows each table holds afterwards.
     """
-    checked = checked_lines(raw)
-    quarantine = rejected(checked).select(*LINE_KEY, REASONS)
-    keyed = V.with_batch(key_wide(accepted(checked)), "extract_ts", "record_source")
+    quarantine = rejected_lines(raw)
+    keyed = V.with_batch(key_wide(accepted_lines(raw)), "extract_ts", "record_source")
     store.create_many({QUARANTINE: quarantine.schema, STAGED: keyed.schema})
     store.append(QUARANTINE, quarantine)
     store.append(STAGED, keyed)
@@ -211,8 +271,12 @@ def vault_load_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- current-state reports ------------------------------------------------------------
 def latest_lines(raw: DataFrame) -> DataFrame:
-    """The current state of each line: its accepted row with the greatest extract time."""
-    typed = typed_lines(accepted_lines(raw))
+    """The current state of each line: its accepted row with the greatest extract time.
+
+    Exact repeats need no removal here: copies are identical, so the maximum
+    per line is the same, and one aggregation replaces two shuffles.
+    """
+    typed = typed_lines(accepted_rows(by_line(raw)))
     cols = ["extract_ts", "order_id", "order_date", "customer_id", "product_id", "ship_mode", "category",
             "sales", "quantity", "discount", "profit"]
     last = typed.groupBy("row_id").agg(F.max(F.struct(*cols)).alias("_l"))
@@ -267,7 +331,7 @@ def approx_sales_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
 
 def line_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose measures were corrected in later extracts, with first and latest sales."""
-    t = wide_tables(spark, folder)
+    t = wide_tables(spark, folder, materialize=True)
     sat = t["sat_order_product_wide"]
     link = t["link_order_product_wide"].select("link_order_product_id", "row_id")
     per_line = sat.groupBy("link_order_product_id").agg(
@@ -282,7 +346,7 @@ def line_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_region_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per current customer region and segment, through the order-customer link."""
-    t = wide_tables(spark, folder)
+    t = wide_tables(spark, folder, materialize=True)
     measures = current(t["sat_order_product_wide"]).select("link_order_product_id", "sales", "profit")
     lines = t["link_order_product_wide"].select("link_order_product_id", "hub_order_id")
     customers = t["link_order_customer_wide"].select("hub_order_id", "hub_customer_id")
@@ -298,7 +362,7 @@ def sales_by_region_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_category_as_of(spark: SparkSession, folder: str, when: str = DEFAULT_AS_OF) -> DataFrame:
     """Category sales exactly as the vault knew them at ``when``."""
-    t = wide_tables(spark, folder)
+    t = wide_tables(spark, folder, materialize=True)
     measures = as_of(t["sat_order_product_wide"], when).select(
         "link_order_product_id", "sales", "profit", "quantity")
     lines = t["link_order_product_wide"].select("link_order_product_id", "hub_product_id")
@@ -332,7 +396,7 @@ def _product_versions(t: Mapping[str, DataFrame], product_id: str) -> DataFrame:
 
 def product_history(spark: SparkSession, folder: str, product_id: str | None = None) -> DataFrame:
     """Every version of one product by load date; the open version ends 9999-12-31."""
-    t = wide_tables(spark, folder)
+    t = wide_tables(spark, folder, materialize=True)
     pid = product_id if product_id is not None else _default_product(t)
     v = _product_versions(t, pid)
     return v.select("product_id", "product_name", "category", "sub_category",
@@ -344,7 +408,7 @@ def product_history(spark: SparkSession, folder: str, product_id: str | None = N
 
 def product_history_raw(spark: SparkSession, folder: str, product_id: str | None = None) -> DataFrame:
     """Every version of one product with raw validity dates (open end NULL)."""
-    t = wide_tables(spark, folder)
+    t = wide_tables(spark, folder, materialize=True)
     pid = product_id if product_id is not None else _default_product(t)
     v = _product_versions(t, pid)
     return v.select("product_id", "product_name", "category", "load_date", "load_end_date").orderBy("load_date")
