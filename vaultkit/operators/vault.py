@@ -99,7 +99,10 @@ def batch_winners(keyed: DataFrame, sat: Satellite) -> DataFrame:
         F.min(F.struct(*_ordering(srcs))).alias("_vals"),
         F.min(SOURCE).alias("_rs"),
     )
-    winner = per_hash.groupBy(sat.key, BATCH).agg(
+    # Placing the reduced rows by key alone lets the winner aggregation and the
+    # version windows that follow share one exchange; after the reduction a
+    # key holds at most a few rows per batch, so the placement cannot skew.
+    winner = per_hash.repartition(sat.key).groupBy(sat.key, BATCH).agg(
         F.min(F.struct((-F.col("_rows")).alias("_neg"), F.col(HASH_DIFF), F.col("_vals"), F.col("_rs"))).alias("_w")
     )
     attrs = [F.col(f"_w._vals._v{srcs.index(src)}").alias(src) for src in srcs]

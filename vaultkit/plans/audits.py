@@ -144,18 +144,32 @@ def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that landed after a newer extract had already started landing.
 
-    Only the first arrival of each extract matters, so the per-row work is an
-    equi-join with a table of one row per extract; the range comparison
-    runs only for the few rows found late.
+    Only the first arrival of each extract matters: a row is late when some
+    extract newer than its own first arrived before the row did.  The
+    per-row test is an equi-join with a table of one row per extract; the
+    newest extract seen before a late row comes from an as-of lookup bucketed
+    by day (the newest extract of all earlier days, plus same-day arrivals
+    before the row), so nothing is broadcast unchecked and no row is paired
+    with every extract.
     """
     rows = W.distinct_lines(read_order_lines(spark, folder)).select("row_id", "extract_ts", "received_at")
     first = rows.groupBy("extract_ts").agg(F.min("received_at").alias("first_arrival"))
-    # The earliest arrival of any later extract bounds when a row of this extract may land.
+    # One row per extract: the earliest arrival of any newer extract.
     later = Window.orderBy(F.col("extract_ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
     bounds = first.select("extract_ts", F.min("first_arrival").over(later).alias("newer_arrival"))
-    late = rows.join(bounds, "extract_ts").where(F.col("received_at") > F.col("newer_arrival"))
-    newest = (late.join(first.withColumnRenamed("extract_ts", "other_extract"),
-                        F.col("first_arrival") < F.col("received_at"))
-              .groupBy("row_id", "extract_ts", "received_at")
-              .agg(F.max("other_extract").alias("newest_extract_before")))
-    return newest.select("row_id", "extract_ts", "received_at", "newest_extract_before")
+    late = (rows.join(bounds, "extract_ts").where(F.col("received_at") > F.col("newer_arrival"))
+            .drop("newer_arrival").withColumn("day", F.to_date("received_at")))
+    arrivals = first.select(F.col("extract_ts").alias("other_extract"), "first_arrival",
+                            F.to_date("first_arrival").alias("day"))
+    # Newest extract that first arrived on any earlier day, for every day that
+    # has an arrival or a late row (one row per day).
+    per_day = arrivals.groupBy("day").agg(F.max("other_extract").alias("day_max"))
+    days = late.select("day").union(arrivals.select("day")).distinct().join(per_day, "day", "left")
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = days.select("day", F.max("day_max").over(earlier).alias("prior_max"))
+    same_day = (late.join(arrivals, "day").where(F.col("first_arrival") < F.col("received_at"))
+                .groupBy("row_id", "extract_ts", "received_at").agg(F.max("other_extract").alias("same_max")))
+    with_prior = late.join(prior, "day", "left")
+    out = with_prior.join(same_day, ["row_id", "extract_ts", "received_at"], "left")
+    return out.select("row_id", "extract_ts", "received_at",
+                      F.greatest("prior_max", "same_max").alias("newest_extract_before"))

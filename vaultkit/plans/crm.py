@@ -18,7 +18,7 @@ from vaultkit.operators import vault as V
 from vaultkit.operators.history import derive_end_dates
 from vaultkit.plans import wide as W
 from vaultkit.sources.feeds import read_customer_updates, read_order_lines, read_product_updates
-from vaultkit.sources.store import VaultStore, work_root
+from vaultkit.sources.store import VaultStore, fresh_store, work_root
 
 # Customer hub fed from both the order-line feed and the CRM feed.
 MULTI_SOURCE_HUB = Hub("hub_customer", "hub_customer_id", "customer_id", "customer_id", 255)
@@ -77,14 +77,14 @@ def load_change_feed(store: VaultStore, versions: DataFrame, hub_name: str, hub_
 
 def crm_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CRM customer feed into the customer hub and a full-history satellite."""
-    store = VaultStore(spark, work_root(spark, "crm-load"))
+    store = fresh_store(spark, "crm-load")
     versions = customer_versions(read_customer_updates(spark, folder))
     return load_change_feed(store, versions, "hub_customer", "hub_customer_id", "customer_id", "sat_customer_crm")
 
 
 def catalog_product_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the product catalog feed into the product hub and a full-history satellite."""
-    store = VaultStore(spark, work_root(spark, "catalog-load"))
+    store = fresh_store(spark, "catalog-load")
     versions = product_versions(read_product_updates(spark, folder))
     return load_change_feed(store, versions, "hub_product", "hub_product_id", "product_id", "sat_product_pim")
 

@@ -21,7 +21,7 @@ from vaultkit.operators import vault as V
 from vaultkit.operators.rownum import assign_row_ids
 from vaultkit.retail import NARROW_COLUMNS, NARROW_MODEL, NARROW_RULES, key_narrow, narrow_line_columns
 from vaultkit.sources.feeds import read_narrow
-from vaultkit.sources.store import VaultStore, work_root
+from vaultkit.sources.store import CATALOG, VaultStore, fresh_store, work_root
 
 # Default load time and record source of a narrow load.
 DEFAULT_LOAD_TIME = "2025-02-01 00:00:00"
@@ -39,7 +39,7 @@ def checked_rows(raw: DataFrame) -> DataFrame:
 
 def stage_narrow(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feed in a staging table with its declared schema; values untouched."""
-    store = VaultStore(spark, work_root(spark, "stage-narrow"))
+    store = fresh_store(spark, "stage-narrow")
     store.append("staging", read_narrow(spark, folder))
     return store.read("staging")
 
@@ -259,21 +259,23 @@ def load_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_tim
     quarantine = rejected(checked)
     keyed = V.with_batch(narrow_line_columns(key_narrow(number_lines(accepted(checked)))),
                          F.lit(load_time), F.lit(source))
-    store.create_many({QUARANTINE: quarantine.schema, KEYED_STAGING: keyed.schema})
-    store.append(QUARANTINE, quarantine)
-    store.append(KEYED_STAGING, keyed)
+    first = store.new_tables({QUARANTINE: quarantine.schema, KEYED_STAGING: keyed.schema})
+    store.append_all({CATALOG: store.catalog_rows(first), QUARANTINE: quarantine, KEYED_STAGING: keyed})
     staged = store.read(KEYED_STAGING)
     tables = {name: table_from_keyed(staged, name) for name in NARROW_MODEL.table_names()}
-    store.create_many({name: t.schema for name, t in tables.items()})
-    for name, table in tables.items():  # hubs, then links, then satellites
-        store.append(name, table)
-    return store.counts([QUARANTINE, *tables])
+    catalog = store.catalog_rows(store.new_tables({name: t.schema for name, t in tables.items()}))
+    layers = ([h.name for h in NARROW_MODEL.hubs], [lk.name for lk in NARROW_MODEL.links],
+              [s.name for s in NARROW_MODEL.satellites])
+    for i, layer in enumerate(layers):  # hubs, then links, then satellites; a layer loads concurrently
+        frames = {name: tables[name] for name in layer}
+        store.append_all({CATALOG: catalog, **frames} if i == 0 else frames)
+    return store.counts([QUARANTINE, *NARROW_MODEL.table_names()])
 
 
 def vault_load_narrow(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME,
                       source: str = DEFAULT_SOURCE) -> DataFrame:
     """Load the whole narrow feed as one batch into a fresh store."""
-    store = VaultStore(spark, work_root(spark, "narrow-vault"))
+    store = fresh_store(spark, "narrow-vault")
     return load_narrow(spark, read_narrow(spark, folder), store, load_time, source)
 
 
@@ -287,7 +289,6 @@ def reload_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_t
     link keys.  Returns ``table_name, rows_added``.
     """
     keyed = keyed_lines(raw, load_time, source).checkpoint(eager=True)
-    added = []
     for name in NARROW_MODEL.table_names():
         spec = NARROW_MODEL.spec(name)
         stored = store.read(name)
@@ -297,17 +298,14 @@ def reload_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_t
             delta = V.satellite_shape(V.changed_versions(winners, stored, spec.key), spec, with_end=False)
         else:
             delta = table_from_keyed(keyed, name).join(stored.select(spec.key), spec.key, "left_anti")
-        n = delta.count()
-        if n:
-            store.append(name, delta)
-        added.append((name, n))
-    return spark.createDataFrame(added, "table_name string, rows_added bigint")
+        store.append(name, delta.select(*stored.columns))
+    return store.counts(NARROW_MODEL.table_names(), load_date=load_time).withColumnRenamed("rows", "rows_added")
 
 
 def vault_reload_unchanged(spark: SparkSession, folder: str, first_load: str = DEFAULT_LOAD_TIME,
                            second_load: str = RELOAD_TIME, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Load the feed at ``first_load`` and again at ``second_load``; report rows the reload added."""
-    store = VaultStore(spark, work_root(spark, "narrow-reload"))
+    store = fresh_store(spark, "narrow-reload")
     raw = read_narrow(spark, folder)
     load_narrow(spark, raw, store, first_load, source)
     return reload_narrow(spark, raw, store, second_load, source)

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from vaultkit.functions.measures import typed_measures
 from vaultkit.functions.validation import REASONS, accepted, rejected, with_reasons
-from vaultkit.model import Model
+from vaultkit.model import Hub, Link, Model
 from vaultkit.operators import vault as V
 from vaultkit.operators.history import as_of, current, derive_end_dates
 from vaultkit.retail import WIDE_MODEL, WIDE_RULES, key_wide
 from vaultkit.sources.feeds import read_order_lines
-from vaultkit.sources.store import VaultStore, work_root
+from vaultkit.sources.store import CATALOG, VaultStore, fresh_store, work_root
 
 QUARANTINE = "quarantine"
 STAGED = "staged_lines"
@@ -87,7 +87,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def stage_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct feed rows with typed measures, written as the staged table."""
-    store = VaultStore(spark, work_root(spark, "stage-wide"))
+    store = fresh_store(spark, "stage-wide")
     staged = typed_lines(distinct_lines(read_order_lines(spark, folder)))
     store.create("staged", staged.schema)
     store.append("staged", staged)
@@ -184,16 +184,37 @@ class WideTables(Mapping):
         return len(self._names)
 
 
-def wide_tables(spark: SparkSession, folder: str, materialize: bool = False) -> WideTables:
+def feed_columns(model: Model, names: list[str]) -> list[str]:
+    """Keyed-feed columns that the named tables read."""
+    cols = {V.BATCH, V.SOURCE}
+    for name in names:
+        spec = model.spec(name)
+        if isinstance(spec, Hub):
+            cols |= {spec.key, spec.source}
+        elif isinstance(spec, Link):
+            cols |= {spec.key, *spec.parents, *spec.extra}
+            if name == "link_order_product_wide":
+                cols.add("row_id")
+        else:
+            cols |= {spec.key, spec.hash_diff, *spec.order_sources}
+            if name == "sat_order_product_wide":
+                cols |= set(feed_columns(model, ["link_order_product_wide"]))
+    return sorted(cols)
+
+
+def wide_tables(spark: SparkSession, folder: str, materialize: bool = False,
+                tables: list[str] | None = None) -> WideTables:
     """The wide tables of the feed in ``folder``.
 
-    ``materialize=True`` checkpoints the keyed, de-duplicated feed once, for
-    reports that join several tables and would otherwise validate, hash and
-    de-duplicate the feed once per table.
+    ``materialize=True`` checkpoints the keyed, de-duplicated feed once, with
+    only the columns the named ``tables`` read, for reports that join several
+    tables and would otherwise validate, hash and de-duplicate the feed once
+    per table.
     """
     raw = read_order_lines(spark, folder)
     if materialize:
-        keyed = keyed_feed(raw).checkpoint(eager=True)
+        cols = feed_columns(WIDE_MODEL, tables or WIDE_MODEL.table_names())
+        keyed = keyed_feed(raw).select(*cols).checkpoint(eager=True)
         return WideTables(keyed)
     return WideTables(keyed_feed(raw), keyed_rows=keyed_feed(raw, distinct=False))
 
@@ -248,24 +269,26 @@ def load_wide(spark: SparkSession, raw: DataFrame, store: VaultStore, model: Mod
     """
     quarantine = rejected_lines(raw)
     keyed = V.with_batch(key_wide(accepted_lines(raw)), "extract_ts", "record_source")
-    store.create_many({QUARANTINE: quarantine.schema, STAGED: keyed.schema})
-    store.append(QUARANTINE, quarantine)
-    store.append(STAGED, keyed)
+    first = store.new_tables({QUARANTINE: quarantine.schema, STAGED: keyed.schema})
+    store.append_all({CATALOG: store.catalog_rows(first), QUARANTINE: quarantine, STAGED: keyed})
     staged = store.read(STAGED)
     tables = {name: table_from_keyed(staged, name, model) for name in model.table_names()}
-    store.create_many({name: t.schema for name, t in tables.items()})
-    for name in model.table_names():  # hubs, then links, then satellites
-        table = tables[name]
-        if name == "sat_order_product_wide":
-            table = table_from_keyed(staged, name, model, store.read("link_order_product_wide"))
-        store.append(name, _insert_only(table))
+    catalog = store.catalog_rows(store.new_tables({name: t.schema for name, t in tables.items()}))
+    layers = [[h.name for h in model.hubs], [lk.name for lk in model.links], [s.name for s in model.satellites]]
+    for i, layer in enumerate(layers):  # hubs, then links, then satellites; a layer loads concurrently
+        frames = {name: _insert_only(tables[name]) for name in layer}
+        if "sat_order_product_wide" in frames:
+            lines = store.read("link_order_product_wide")
+            frames["sat_order_product_wide"] = _insert_only(
+                table_from_keyed(staged, "sat_order_product_wide", model, lines))
+        store.append_all({CATALOG: catalog, **frames} if i == 0 else frames)
     store.record_batches(LOAD_JOB, staged.select(batch_text("extract_ts").alias("batch")).distinct(), "complete")
     return store.counts([QUARANTINE, *model.table_names()])
 
 
 def vault_load_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wide vault from the whole order-line feed into a fresh store."""
-    store = VaultStore(spark, work_root(spark, "wide-vault"))
+    store = fresh_store(spark, "wide-vault")
     return load_wide(spark, read_order_lines(spark, folder), store)
 
 
@@ -331,7 +354,8 @@ def approx_sales_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
 
 def line_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose measures were corrected in later extracts, with first and latest sales."""
-    t = wide_tables(spark, folder, materialize=True)
+    t = wide_tables(spark, folder, materialize=True,
+                    tables=["sat_order_product_wide", "link_order_product_wide"])
     sat = t["sat_order_product_wide"]
     link = t["link_order_product_wide"].select("link_order_product_id", "row_id")
     per_line = sat.groupBy("link_order_product_id").agg(
@@ -346,7 +370,9 @@ def line_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_region_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per current customer region and segment, through the order-customer link."""
-    t = wide_tables(spark, folder, materialize=True)
+    t = wide_tables(spark, folder, materialize=True, tables=[
+        "sat_order_product_wide", "link_order_product_wide", "link_order_customer_wide",
+        "sat_customer_location_wide", "sat_customer_wide"])
     measures = current(t["sat_order_product_wide"]).select("link_order_product_id", "sales", "profit")
     lines = t["link_order_product_wide"].select("link_order_product_id", "hub_order_id")
     customers = t["link_order_customer_wide"].select("hub_order_id", "hub_customer_id")
@@ -362,7 +388,8 @@ def sales_by_region_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_category_as_of(spark: SparkSession, folder: str, when: str = DEFAULT_AS_OF) -> DataFrame:
     """Category sales exactly as the vault knew them at ``when``."""
-    t = wide_tables(spark, folder, materialize=True)
+    t = wide_tables(spark, folder, materialize=True,
+                    tables=["sat_order_product_wide", "link_order_product_wide", "sat_product_wide"])
     measures = as_of(t["sat_order_product_wide"], when).select(
         "link_order_product_id", "sales", "profit", "quantity")
     lines = t["link_order_product_wide"].select("link_order_product_id", "hub_product_id")
@@ -396,7 +423,7 @@ def _product_versions(t: Mapping[str, DataFrame], product_id: str) -> DataFrame:
 
 def product_history(spark: SparkSession, folder: str, product_id: str | None = None) -> DataFrame:
     """Every version of one product by load date; the open version ends 9999-12-31."""
-    t = wide_tables(spark, folder, materialize=True)
+    t = wide_tables(spark, folder, materialize=True, tables=["sat_product_wide", "hub_product_wide"])
     pid = product_id if product_id is not None else _default_product(t)
     v = _product_versions(t, pid)
     return v.select("product_id", "product_name", "category", "sub_category",
@@ -408,7 +435,7 @@ def product_history(spark: SparkSession, folder: str, product_id: str | None = N
 
 def product_history_raw(spark: SparkSession, folder: str, product_id: str | None = None) -> DataFrame:
     """Every version of one product with raw validity dates (open end NULL)."""
-    t = wide_tables(spark, folder, materialize=True)
+    t = wide_tables(spark, folder, materialize=True, tables=["sat_product_wide", "hub_product_wide"])
     pid = product_id if product_id is not None else _default_product(t)
     v = _product_versions(t, pid)
     return v.select("product_id", "product_name", "category", "load_date", "load_end_date").orderBy("load_date")

@@ -24,6 +24,7 @@ import json
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def fresh_store(spark: SparkSession, label: str) -> "VaultStore":
+    """A store in a new folder under the shared checkpoint root."""
+    return VaultStore(spark, work_root(spark, label), fresh=True)
+
+
 def work_root(spark: SparkSession, label: str) -> str:
     """A new folder under the shared checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), "vaultkit", f"{label}-{uuid.uuid4().hex[:12]}")
@@ -80,9 +86,11 @@ def _now() -> dt.datetime:
 class VaultStore:
     """A namespace of append-only Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh=True`` promises that ``root`` was just made for this store and holds nothing yet."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._fresh = fresh
         # Schemas this instance declared or read, so repeated reads skip the catalog scan.
         self._declared: dict[str, T.StructType] = {}
         # Tables this instance has written to, so reads skip the existence probe.
@@ -95,6 +103,8 @@ class VaultStore:
     def exists(self, name: str) -> bool:
         if name in self._written:
             return True
+        if self._fresh:
+            return False
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -108,11 +118,18 @@ class VaultStore:
 
     def declare_many(self, schemas: dict[str, T.StructType]) -> None:
         """Record several declared schemas in one catalog write."""
-        if not schemas:
-            return
-        rows = [(name, schema.json(), _now()) for name, schema in schemas.items()]
-        self.spark.createDataFrame(rows, _CATALOG_SCHEMA).write.mode("append").parquet(self.path(CATALOG))
+        if schemas:
+            self.append(CATALOG, self.catalog_rows(schemas))
+
+    def catalog_rows(self, schemas: dict[str, T.StructType]) -> DataFrame:
+        """Catalog entries for ``schemas``, to append to ``_catalog``; known to this store at once."""
         self._declared.update(schemas)
+        rows = [(name, schema.json(), _now()) for name, schema in schemas.items()]
+        return self.spark.createDataFrame(rows, _CATALOG_SCHEMA)
+
+    def new_tables(self, schemas: dict[str, T.StructType]) -> dict[str, T.StructType]:
+        """The tables of ``schemas`` that the store has not declared yet."""
+        return {n: s for n, s in schemas.items() if self.declared_schema(n) is None and not self.exists(n)}
 
     def declared_schema(self, name: str, refresh: bool = False) -> T.StructType | None:
         if name in self._declared and not refresh:
@@ -133,7 +150,7 @@ class VaultStore:
 
     def create_many(self, schemas: dict[str, T.StructType]) -> list[str]:
         """Declare every table of ``schemas`` that the store lacks, in one catalog write."""
-        new = {n: s for n, s in schemas.items() if self.declared_schema(n) is None and not self.exists(n)}
+        new = self.new_tables(schemas)
         self.declare_many(new)
         return list(new)
 
@@ -152,9 +169,28 @@ class VaultStore:
         df.write.mode("append").parquet(self.path(name))
         self._written.add(name)
 
-    def counts(self, names: list[str]) -> DataFrame:
-        """``table_name, rows`` for the named tables, counted in one job."""
-        parts = [self.read(n).select(F.lit(n).alias("table_name")) for n in names]
+    def append_all(self, frames: dict[str, DataFrame]) -> None:
+        """Append several tables as concurrent Spark jobs (for tables that do not read each other)."""
+        if len(frames) <= 1:
+            for name, df in frames.items():
+                self.append(name, df)
+            return
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            for future in [pool.submit(self.append, name, df) for name, df in frames.items()]:
+                future.result()
+
+    def counts(self, names: list[str], load_date: str | None = None) -> DataFrame:
+        """``table_name, rows`` for the named tables, counted in one job.
+
+        With ``load_date``, only rows stamped with that load time are counted:
+        what one batch added, since new keys and new versions carry their
+        batch's load time.
+        """
+        frames = [self.read(n) for n in names]
+        if load_date is not None:
+            at = F.lit(load_date).cast("timestamp_ntz")
+            frames = [f.where(F.col("load_date") == at) for f in frames]
+        parts = [f.select(F.lit(n).alias("table_name")) for n, f in zip(names, frames)]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
