@@ -85,24 +85,32 @@ def _ordering(sources: list[str]) -> list[Column]:
     return out
 
 
-def batch_winners(keyed: DataFrame, sat: Satellite) -> DataFrame:
-    """Reduce a satellite's feed rows to one winning row per key and batch.
+def hash_counts(keyed: DataFrame, sat: Satellite) -> DataFrame:
+    """Rows per key, batch and hash diff, with the smallest value tuple and source.
 
-    Per key and batch the hash diff held by most rows wins, ties going to the
-    smallest hash; the stored values are the smallest attribute tuple (NULLs
-    last) among rows with that hash, and the record source the smallest.
-    Returns ``key, _load_date, hash_diff, record_source`` and the attributes.
+    The result is mergeable: counts add up and minima stay minima, so partial
+    counts from separate pieces of a batch combine exactly (``merge_counts``).
     """
-    srcs = sat.order_sources
-    per_hash = keyed.groupBy(sat.key, BATCH, F.col(sat.hash_diff).alias(HASH_DIFF)).agg(
+    return keyed.groupBy(sat.key, BATCH, F.col(sat.hash_diff).alias(HASH_DIFF)).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.min(F.struct(*_ordering(srcs))).alias("_vals"),
+        F.min(F.struct(*_ordering(sat.order_sources))).alias("_vals"),
         F.min(SOURCE).alias("_rs"),
     )
+
+
+def merge_counts(counts: DataFrame, sat: Satellite) -> DataFrame:
+    """Combine partial ``hash_counts`` of the same batches."""
+    return counts.groupBy(sat.key, BATCH, HASH_DIFF).agg(
+        F.sum("_rows").alias("_rows"), F.min("_vals").alias("_vals"), F.min("_rs").alias("_rs"))
+
+
+def winners_from_counts(counts: DataFrame, sat: Satellite) -> DataFrame:
+    """Pick each key's winning hash diff per batch from ``hash_counts``."""
+    srcs = sat.order_sources
     # Placing the reduced rows by key alone lets the winner aggregation and the
     # version windows that follow share one exchange; after the reduction a
     # key holds at most a few rows per batch, so the placement cannot skew.
-    winner = per_hash.repartition(sat.key).groupBy(sat.key, BATCH).agg(
+    winner = counts.repartition(sat.key).groupBy(sat.key, BATCH).agg(
         F.min(F.struct((-F.col("_rows")).alias("_neg"), F.col(HASH_DIFF), F.col("_vals"), F.col("_rs"))).alias("_w")
     )
     attrs = [F.col(f"_w._vals._v{srcs.index(src)}").alias(src) for src in srcs]
@@ -110,6 +118,42 @@ def batch_winners(keyed: DataFrame, sat: Satellite) -> DataFrame:
                          F.col("_w._rs").alias(RECORD_SOURCE), *attrs)
 
 
+def batch_winners(keyed: DataFrame, sat: Satellite) -> DataFrame:
+    """Reduce a satellite's feed rows to one winning row per key and batch.
+
+    Per key and batch the hash diff held by most rows wins, ties going to the
+    smallest hash; the stored values are the smallest attribute tuple (NULLs
+    last) among rows with that hash, and the record source the smallest.
+    Returns ``key, _load_date, hash_diff, record_source`` and the attributes.
+    """
+    return winners_from_counts(hash_counts(keyed, sat), sat)
+
+
+def versions_from_winners(winners: DataFrame, sat: Satellite) -> DataFrame:
+    """Versions with end dates from one winning row per key and batch."""
+    versions = start_versions(winners, sat.key)
+    w = Window.partitionBy(sat.key).orderBy(BATCH)
+    closed = versions.withColumn(LOAD_END_DATE, F.lead(BATCH).over(w))
+    return satellite_shape(closed, sat, with_end=True)
+
+
+def merge_hub_rows(rows: DataFrame, hub: Hub) -> DataFrame:
+    """Combine hub rows loaded separately: smallest spelling, earliest load and its source."""
+    first = F.min(F.struct(F.col(LOAD_DATE).alias("ld"), F.col(RECORD_SOURCE).alias("rs"))).alias("_first")
+    return rows.groupBy(hub.key).agg(F.min(hub.business_key).alias(hub.business_key), first).select(
+        hub.key, hub.business_key, F.col("_first.ld").alias(LOAD_DATE), F.col("_first.rs").alias(RECORD_SOURCE))
+
+
+def merge_link_rows(rows: DataFrame, link: Link, by: list[str]) -> DataFrame:
+    """Combine link rows loaded separately: per ``by`` the row with the earliest load."""
+    others = [c for c in rows.columns if c not in by and c not in (LOAD_DATE, RECORD_SOURCE)]
+    first = F.min(F.struct(F.col(LOAD_DATE).alias("ld"), F.col(RECORD_SOURCE).alias("rs"),
+                           *[F.col(c) for c in others])).alias("_first")
+    return rows.groupBy(*by).agg(first).select(
+        *by, *[F.col(f"_first.{c}").alias(c) for c in others],
+        F.col("_first.ld").alias(LOAD_DATE), F.col("_first.rs").alias(RECORD_SOURCE))
+
+
 def single_row_batches(keyed: DataFrame, sat: Satellite) -> DataFrame:
     """Like ``batch_winners`` for feeds that hold at most one row per key and batch."""
     return keyed.select(sat.key, BATCH, F.col(sat.hash_diff).alias(HASH_DIFF),
@@ -156,10 +200,7 @@ def satellite_rows(keyed: DataFrame, sat: Satellite, *, history: bool, one_row_p
     winners = single_row_batches(keyed, sat) if one_row_per_batch else batch_winners(keyed, sat)
     if not history:
         return satellite_shape(winners, sat, with_end=False)
-    versions = start_versions(winners, sat.key)
-    w = Window.partitionBy(sat.key).orderBy(BATCH)
-    closed = versions.withColumn(LOAD_END_DATE, F.lead(BATCH).over(w))
-    return satellite_shape(closed, sat, with_end=True)
+    return versions_from_winners(winners, sat)
 
 
 def latest_versions(stored: DataFrame, key: str) -> DataFrame:

@@ -169,6 +169,17 @@ class VaultStore:
         df.write.mode("append").parquet(self.path(name))
         self._written.add(name)
 
+    def append_partitioned(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Append rows into a table partitioned by ``partition_by``."""
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+        self._written.add(name)
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Write rows replacing only the partitions they fall in (a retried batch overwrites itself)."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(name)))
+        self._written.add(name)
+
     def append_all(self, frames: dict[str, DataFrame]) -> None:
         """Append several tables as concurrent Spark jobs (for tables that do not read each other)."""
         if len(frames) <= 1:
