@@ -16,20 +16,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultkit.sources.store import checkpoint_root
+
 _PID = "_rn_part"
+_TIE = "_rn_tie"
 _MID = "_rn_pos"
 
 
 def assign_row_ids(df: DataFrame, order: list[Column], name: str = "row_id",
                    partitions: int | None = None) -> DataFrame:
     spark = df.sparkSession
-    from vaultkit.sources.store import checkpoint_root
-
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows tied on every sort column are interchangeable; a final tie-breaker
+    # lets range partitioning split even a group of copies holding a large
+    # share of the rows, instead of sending it to one task.
+    full_order = [*order, F.col(_TIE)]
     placed = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
+        .drop(_TIE)
         .withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
         .checkpoint(eager=True)
     )

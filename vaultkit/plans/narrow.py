@@ -40,7 +40,9 @@ def checked_rows(raw: DataFrame) -> DataFrame:
 def stage_narrow(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feed in a staging table with its declared schema; values untouched."""
     store = fresh_store(spark, "stage-narrow")
-    store.append("staging", read_narrow(spark, folder))
+    staged = read_narrow(spark, folder)
+    store.create("staging", staged.schema)
+    store.append("staging", staged)
     return store.read("staging")
 
 
@@ -289,16 +291,21 @@ def reload_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_t
     link keys.  Returns ``table_name, rows_added``.
     """
     keyed = keyed_lines(raw, load_time, source).checkpoint(eager=True)
-    for name in NARROW_MODEL.table_names():
-        spec = NARROW_MODEL.spec(name)
-        stored = store.read(name)
-        if name.startswith("sat_"):
-            per_line = name == "sat_order_product"
-            winners = V.single_row_batches(keyed, spec) if per_line else V.batch_winners(keyed, spec)
-            delta = V.satellite_shape(V.changed_versions(winners, stored, spec.key), spec, with_end=False)
-        else:
-            delta = table_from_keyed(keyed, name).join(stored.select(spec.key), spec.key, "left_anti")
-        store.append(name, delta.select(*stored.columns))
+    layers = ([h.name for h in NARROW_MODEL.hubs], [lk.name for lk in NARROW_MODEL.links],
+              [s.name for s in NARROW_MODEL.satellites])
+    for layer in layers:  # hubs, then links, then satellites; a layer loads concurrently
+        frames = {}
+        for name in layer:
+            spec = NARROW_MODEL.spec(name)
+            stored = store.read(name)
+            if name.startswith("sat_"):
+                per_line = name == "sat_order_product"
+                winners = V.single_row_batches(keyed, spec) if per_line else V.batch_winners(keyed, spec)
+                delta = V.satellite_shape(V.changed_versions(winners, stored, spec.key), spec, with_end=False)
+            else:
+                delta = table_from_keyed(keyed, name).join(stored.select(spec.key), spec.key, "left_anti")
+            frames[name] = delta.select(*stored.columns)
+        store.append_all(frames)
     return store.counts(NARROW_MODEL.table_names(), load_date=load_time).withColumnRenamed("rows", "rows_added")
 
 

@@ -490,6 +490,29 @@ FROM (SELECT DISTINCT * FROM order_lines)
 """
 
 
+CUSTOMER_MOVES_REPORT = f"""
+WITH v AS ({SAT_CUSTOMER_LOCATION_WIDE}),
+r AS (SELECT *, row_number() OVER (PARTITION BY hub_customer_id ORDER BY load_date) AS first_rn,
+        row_number() OVER (PARTITION BY hub_customer_id ORDER BY load_date DESC) AS last_rn,
+        count(*) OVER (PARTITION BY hub_customer_id) AS n FROM v),
+hub AS ({HUB_CUSTOMER_WIDE})
+SELECT f.hub_customer_id, hub.customer_id, CAST(f.n - 1 AS BIGINT) AS moves, f.region AS first_region,
+  l.region AS current_region, l.load_date AS moved_at
+FROM r f JOIN r l ON f.hub_customer_id = l.hub_customer_id AND f.first_rn = 1 AND l.last_rn = 1
+JOIN hub ON hub.hub_customer_id = f.hub_customer_id
+WHERE f.n >= 2
+"""
+
+SHIP_DELAY_BY_MODE = _LATEST + """
+SELECT upper(trim(ship_mode, ' ')) AS ship_mode, CAST(count(*) AS BIGINT) AS lines,
+  CAST(avg(date_diff('day', order_date, ship_date)) AS DECIMAL(10,2)) AS avg_days,
+  CAST(max(date_diff('day', order_date, ship_date)) AS INTEGER) AS max_days,
+  CAST(count(*) FILTER (WHERE ship_date < order_date) AS BIGINT) AS negative_delays
+FROM cur WHERE ship_date IS NOT NULL
+GROUP BY 1
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -537,4 +560,6 @@ def oracle_queries() -> dict[str, str]:
         "audit_primary_key": AUDIT_PRIMARY_KEY,
         "audit_order_customers": AUDIT_ORDER_CUSTOMERS,
         "stage_wide": STAGE_WIDE,
+        "customer_moves_report": CUSTOMER_MOVES_REPORT,
+        "ship_delay_by_mode": SHIP_DELAY_BY_MODE,
     }

@@ -300,8 +300,8 @@ def latest_lines(raw: DataFrame) -> DataFrame:
     per line is the same, and one aggregation replaces two shuffles.
     """
     typed = typed_lines(accepted_rows(by_line(raw)))
-    cols = ["extract_ts", "order_id", "order_date", "customer_id", "product_id", "ship_mode", "category",
-            "sales", "quantity", "discount", "profit"]
+    cols = ["extract_ts", "order_id", "order_date", "ship_date", "customer_id", "product_id", "ship_mode",
+            "category", "sales", "quantity", "discount", "profit"]
     last = typed.groupBy("row_id").agg(F.max(F.struct(*cols)).alias("_l"))
     return last.select("row_id", *[F.col(f"_l.{c}").alias(c) for c in cols])
 
@@ -440,3 +440,39 @@ def product_history_raw(spark: SparkSession, folder: str, product_id: str | None
     v = _product_versions(t, pid)
     return v.select("product_id", "product_name", "category", "load_date", "load_end_date").orderBy("load_date")
 
+
+
+def customer_moves_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose address changed, from the location history.
+
+    One row per customer with two or more address versions: ``moves`` (the
+    number of changes), the region of the first and of the current version,
+    and when the current version started.
+    """
+    sat = wide_tables(spark, folder)["sat_customer_location_wide"]
+    per_customer = sat.groupBy("hub_customer_id").agg(
+        (F.count(F.lit(1)) - 1).alias("moves"),
+        F.min_by("region", "load_date").alias("first_region"),
+        F.max_by("region", "load_date").alias("current_region"),
+        F.max("load_date").alias("moved_at"),
+    ).where(F.col("moves") >= 1)
+    hub = wide_tables(spark, folder)["hub_customer_wide"].select("hub_customer_id", "customer_id")
+    return per_customer.join(hub, "hub_customer_id").select(
+        "hub_customer_id", "customer_id", "moves", "first_region", "current_region", "moved_at")
+
+
+def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment per ship mode, over the current state of each line.
+
+    Ship modes are compared after trimming and upper-casing, since the feed
+    spells them in several ways; lines without a ship date are left out.
+    Negative delays (shipped before ordered) are counted apart.
+    """
+    lines = latest_lines(read_order_lines(spark, folder)).where(F.col("ship_date").isNotNull())
+    delay = F.datediff("ship_date", "order_date")
+    return lines.groupBy(F.upper(F.trim("ship_mode")).alias("ship_mode")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(delay).cast("decimal(10,2)").alias("avg_days"),
+        F.max(delay).alias("max_days"),
+        F.count_if(delay < 0).alias("negative_delays"),
+    )
