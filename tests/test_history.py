@@ -101,3 +101,21 @@ def test_scd2_end_dates_match_the_loader(spark, data_dir):
     loaded = crm.crm_customer_load(spark, folder).select("hub_customer_id", "load_date", "load_end_date",
                                                          "hash_diff")
     assert rows_of_spark(derived) == rows_of_spark(loaded)
+
+
+def test_change_detection_equals_the_versions_a_rebuild_dates_at_the_extract(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    raw = read_order_lines(spark, folder)
+    e = incremental.busiest_extract(raw)
+    at = F.lit(e).cast("timestamp_ntz")
+    detected = incremental.sat_change_detect(spark, folder, e)
+    upto = wide.WideTables(wide.keyed_feed(raw.where(F.col("extract_ts") <= at)))
+    rebuilt = upto["sat_order_product_wide"].where(F.col("load_date") == at)
+    assert rows_of_spark(detected) == rows_of_spark(rebuilt.select(detected.columns))
+    keys = incremental.hub_link_incremental(spark, folder, e)
+    new_hubs = upto["hub_order_wide"].where(F.col("load_date") == at)
+    got = keys.where(F.col("table_name") == "hub_order_wide").select("hash_key", "business_key", "record_source")
+    assert rows_of_spark(got) == rows_of_spark(new_hubs.select("hub_order_id", "order_id", "record_source"))
+    new_links = upto["link_order_customer_wide"].where(F.col("load_date") == at)
+    got_links = keys.where(F.col("table_name") == "link_order_customer_wide").select("hash_key")
+    assert rows_of_spark(got_links) == rows_of_spark(new_links.select("link_order_customer_id"))
