@@ -116,9 +116,42 @@ def v_order_details(spark: SparkSession, folder: str, load_time: str = N.DEFAULT
     return order_details(_tables(spark, folder, load_time, source))
 
 
+def category_partials(keyed: DataFrame) -> DataFrame:
+    """Line measures summed per product key and category spelling (a mergeable partial)."""
+    lines = keyed.select("hub_product_id", "category", "sub_category", *typed_measures())
+    return lines.groupBy("hub_product_id", "category", "sub_category").agg(
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit"), F.sum("quantity").alias("quantity"))
+
+
+def category_sales_from_partials(partials: DataFrame) -> DataFrame:
+    """The category report from partial sums: each product key takes its smallest spelling.
+
+    Equal to summing ``order_details`` per category: every accepted line has
+    an order key with a current order row, so the order joins keep every
+    line, and the product satellite stores the smallest spelling of a key.
+    """
+    spelling = partials.groupBy("hub_product_id").agg(F.min(F.struct("category", "sub_category")).alias("_s"))
+    totals = partials.groupBy("hub_product_id").agg(
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit"), F.sum("quantity").alias("quantity"))
+    joined = totals.join(spelling, "hub_product_id").select(
+        F.col("_s.category").alias("category"), F.col("_s.sub_category").alias("sub_category"),
+        "sales", "profit", "quantity")
+    return (joined.groupBy("category", "sub_category")
+            .agg(F.sum("sales").cast("decimal(25,2)").alias("total_sales"),
+                 F.sum("profit").cast("decimal(25,2)").alias("total_profit"),
+                 F.sum("quantity").cast("bigint").alias("total_quantity"))
+            .orderBy(F.col("total_profit").desc_nulls_first()))
+
+
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Total sales, profit and quantity per category and sub-category, highest profit first."""
-    return category_sales(line_details(_tables(spark, folder, N.DEFAULT_LOAD_TIME, N.DEFAULT_SOURCE)))
+    """Total sales, profit and quantity per category and sub-category, highest profit first.
+
+    The feed is read once: lines are summed per product key and spelling
+    with map-side partial aggregation, and only those small partials meet
+    the product spelling.
+    """
+    keyed = N.keyed_rows(read_narrow(spark, folder), N.DEFAULT_LOAD_TIME, N.DEFAULT_SOURCE)
+    return category_sales_from_partials(category_partials(keyed))
 
 
 def category_order_counts(spark: SparkSession, folder: str) -> DataFrame:
