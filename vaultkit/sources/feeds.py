@@ -64,8 +64,10 @@ def read_narrow_csv(spark: SparkSession, path: str, extract_ts: str | None = Non
 
     Columns are matched by position against the 13 declared staging columns;
     the extract time is a parameter because the CSV does not carry one.
+    Values keep their spaces; an empty field reads as NULL.
     """
     csv_schema = T.StructType([f for f in NARROW_SCHEMA.fields if f.name in NARROW_COLUMNS])
     df = (spark.read.schema(csv_schema).option("header", True).option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("encoding", encoding).option("mode", "PERMISSIVE").csv(path))
     return df.withColumn("extract_ts", F.lit(extract_ts).cast("timestamp_ntz"))
