@@ -21,7 +21,7 @@ from vaultkit.operators import vault as V
 from vaultkit.operators.rownum import assign_row_ids
 from vaultkit.retail import NARROW_COLUMNS, NARROW_MODEL, NARROW_RULES, key_narrow, narrow_line_columns
 from vaultkit.sources.feeds import read_narrow
-from vaultkit.sources.store import CATALOG, VaultStore, fresh_store, work_root
+from vaultkit.sources.store import CATALOG, VaultStore, fresh_store
 
 # Default load time and record source of a narrow load.
 DEFAULT_LOAD_TIME = "2025-02-01 00:00:00"

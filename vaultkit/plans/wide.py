@@ -23,7 +23,7 @@ from vaultkit.operators import vault as V
 from vaultkit.operators.history import as_of, current, derive_end_dates
 from vaultkit.retail import WIDE_MODEL, WIDE_RULES, key_wide
 from vaultkit.sources.feeds import read_order_lines
-from vaultkit.sources.store import CATALOG, VaultStore, fresh_store, work_root
+from vaultkit.sources.store import CATALOG, VaultStore, fresh_store
 
 QUARANTINE = "quarantine"
 STAGED = "staged_lines"

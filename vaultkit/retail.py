@@ -25,7 +25,7 @@ from vaultkit.functions.keys import (
 )
 from vaultkit.functions.measures import typed_measures
 from vaultkit.functions.validation import Rules
-from vaultkit.model import HASH_LENGTH, Hub, Link, Model, Satellite
+from vaultkit.model import Hub, Link, Model, Satellite
 
 S = T.StringType()
 
@@ -269,16 +269,3 @@ def key_wide(lines: DataFrame) -> DataFrame:
             "t_sales": t[0], "t_quantity": t[1], "t_discount": t[2], "t_profit": t[3],
         })
     )
-
-
-def hash_columns(model: Model) -> list[str]:
-    """Every hash key and hash diff column of a model's tables."""
-    cols = [h.key for h in model.hubs] + [lk.key for lk in model.links]
-    return sorted(set(cols + [s.key for s in model.satellites if s.key != "row_id"] + ["hash_diff"]))
-
-
-__all__ = [
-    "NARROW_COLUMNS", "NARROW_SCHEMA", "WIDE_SCHEMA", "CUSTOMER_UPDATES_SCHEMA", "PRODUCT_UPDATES_SCHEMA",
-    "DOMAINS", "NARROW_RULES", "WIDE_RULES", "COLUMN_LIMITS", "NARROW_MODEL", "WIDE_MODEL", "wide_model",
-    "ORDER_DATES_SATELLITE", "key_narrow", "narrow_line_columns", "key_wide", "hash_columns", "HASH_LENGTH",
-]
