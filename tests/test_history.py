@@ -119,3 +119,13 @@ def test_change_detection_equals_the_versions_a_rebuild_dates_at_the_extract(spa
     new_links = upto["link_order_customer_wide"].where(F.col("load_date") == at)
     got_links = keys.where(F.col("table_name") == "link_order_customer_wide").select("hash_key")
     assert rows_of_spark(got_links) == rows_of_spark(new_links.select("link_order_customer_id"))
+
+
+def test_narrow_load_ignores_input_order_and_partitioning(spark, data_dir):
+    raw = read_narrow(spark, os.path.join(data_dir, "odd"))
+    first = VaultStore(spark, work_root(spark, "test-order-a"), fresh=True)
+    second = VaultStore(spark, work_root(spark, "test-order-b"), fresh=True)
+    narrow.load_narrow(spark, raw, first)
+    narrow.load_narrow(spark, raw.orderBy(F.rand(3)).repartition(7), second)
+    for name in narrow.NARROW_MODEL.table_names():
+        assert rows_of_spark(first.read(name)) == rows_of_spark(second.read(name)), name
