@@ -68,10 +68,11 @@ def load_change_feed(store: VaultStore, versions: DataFrame, hub_name: str, hub_
                                               F.min("record_source").alias("record_source")))
     store.create(hub_name, hub_rows.schema)
     store.append(hub_name, hub_rows.join(store.read(hub_name).select(hub_key), hub_key, "left_anti"))
-    sat = versions.withColumn("load_end_date", F.lit(None).cast("timestamp_ntz"))
-    store.create(sat_name, sat.schema)
+    # Versions carry the end dates derived from the whole feed; reads derive
+    # them again, so versions appended by later loads close earlier ones.
+    store.create(sat_name, versions.schema)
     stored = store.read(sat_name).select(hub_key, "load_date")
-    store.append(sat_name, sat.join(stored, [hub_key, "load_date"], "left_anti"))
+    store.append(sat_name, versions.join(stored, [hub_key, "load_date"], "left_anti"))
     return derive_end_dates(store.read(sat_name), hub_key).select(versions.columns)
 
 

@@ -47,8 +47,16 @@ def stage_narrow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_narrow(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected feed rows (repeats kept) with all their reason codes."""
-    return rejected(checked_rows(read_narrow(spark, folder)))
+    """Rejected feed rows (repeats kept) with all their reason codes.
+
+    Rejected rows are written to a quarantine table and accepted rows, as they
+    came, to the accepted staging table, both in one pass over the checked
+    feed; the quarantine is returned.
+    """
+    store = fresh_store(spark, "validate-narrow")
+    checked = checked_rows(read_narrow(spark, folder)).checkpoint(eager=True)
+    store.append_all({QUARANTINE: rejected(checked), "accepted": accepted(checked)})
+    return store.read(QUARANTINE)
 
 
 def accepted_narrow(raw: DataFrame) -> DataFrame:

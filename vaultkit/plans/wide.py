@@ -100,8 +100,10 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 
 def validate_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct rejected rows with all their reason codes."""
-    return rejected_lines(read_order_lines(spark, folder))
+    """Distinct rejected rows with all their reason codes, written to a quarantine table and returned."""
+    store = fresh_store(spark, "validate-wide")
+    store.append(QUARANTINE, rejected_lines(read_order_lines(spark, folder)))
+    return store.read(QUARANTINE)
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
