@@ -513,6 +513,82 @@ GROUP BY 1
 """
 
 
+_AS_OF = "TIMESTAMP '2024-07-01 00:00:00'"
+
+
+def _valid_at(t: str) -> str:
+    return f"load_date <= {t} AND (load_end_date IS NULL OR {t} < load_end_date)"
+
+
+SAT_AS_OF = f"""
+SELECT hub_customer_id, load_date, country, region, state, city, postal_code
+FROM ({SAT_CUSTOMER_LOCATION_WIDE}) WHERE {_valid_at(_AS_OF)}
+"""
+
+LINE_CORRECTIONS_REPORT = f"""
+WITH v AS ({SAT_ORDER_PRODUCT_WIDE}),
+lines AS ({LINK_ORDER_PRODUCT_WIDE}),
+r AS (SELECT *, row_number() OVER (PARTITION BY link_order_product_id ORDER BY load_date) AS first_rn,
+        row_number() OVER (PARTITION BY link_order_product_id ORDER BY load_date DESC) AS last_rn,
+        count(*) OVER (PARTITION BY link_order_product_id) AS n FROM v)
+SELECT lines.row_id, CAST(f.n AS BIGINT) AS versions, f.sales AS first_sales, l.sales AS last_sales,
+  l.sales - f.sales AS sales_change
+FROM r f JOIN r l ON f.link_order_product_id = l.link_order_product_id AND f.first_rn = 1 AND l.last_rn = 1
+JOIN lines ON lines.link_order_product_id = f.link_order_product_id
+WHERE f.n >= 2
+"""
+
+SALES_BY_CATEGORY_AS_OF = f"""
+WITH m AS (SELECT * FROM ({SAT_ORDER_PRODUCT_WIDE}) WHERE {_valid_at(_AS_OF)}),
+lines AS ({LINK_ORDER_PRODUCT_WIDE}),
+p AS (SELECT * FROM ({SAT_PRODUCT_WIDE}) WHERE {_valid_at(_AS_OF)})
+SELECT p.category, p.sub_category, CAST(sum(m.sales) AS DECIMAL(25,2)) AS total_sales,
+  CAST(sum(m.profit) AS DECIMAL(25,2)) AS total_profit, CAST(sum(m.quantity) AS BIGINT) AS total_quantity
+FROM m JOIN lines USING (link_order_product_id) LEFT JOIN p ON p.hub_product_id = lines.hub_product_id
+GROUP BY p.category, p.sub_category
+"""
+
+SALES_BY_REGION_SEGMENT = f"""
+WITH m AS (SELECT * FROM ({SAT_ORDER_PRODUCT_WIDE}) WHERE load_end_date IS NULL),
+lines AS ({LINK_ORDER_PRODUCT_WIDE}),
+oc AS ({LINK_ORDER_CUSTOMER_WIDE}),
+loc AS (SELECT * FROM ({SAT_CUSTOMER_LOCATION_WIDE}) WHERE load_end_date IS NULL),
+seg AS (SELECT * FROM ({SAT_CUSTOMER_WIDE}) WHERE load_end_date IS NULL)
+SELECT loc.region, upper(trim(seg.segment, ' ')) AS segment,
+  CAST(count(DISTINCT m.link_order_product_id) AS BIGINT) AS lines,
+  CAST(sum(m.sales) AS DECIMAL(25,2)) AS total_sales, CAST(sum(m.profit) AS DECIMAL(25,2)) AS total_profit
+FROM m JOIN lines USING (link_order_product_id) JOIN oc ON oc.hub_order_id = lines.hub_order_id
+LEFT JOIN loc ON loc.hub_customer_id = oc.hub_customer_id
+LEFT JOIN seg ON seg.hub_customer_id = oc.hub_customer_id
+GROUP BY 1, 2
+"""
+
+AUDIT_SAT_CONFLICTS = NARROW_KEYED + f"""
+, narrow_part AS (
+  SELECT 'sat_customer_location' AS table_name, hub_customer_id AS hash_key, {_LOAD} AS load_date,
+    CAST(count(DISTINCT hd_location) AS BIGINT) AS hash_diffs
+  FROM k GROUP BY hub_customer_id HAVING count(DISTINCT hd_location) >= 2),
+wd AS (SELECT DISTINCT * FROM order_lines),
+wc AS (SELECT *, {_reasons(_WIDE_CHECKS)} AS reasons FROM wd),
+w AS (SELECT * FROM wc WHERE len(reasons) = 0),
+x AS (
+  SELECT 'sat_customer_wide' AS t, {_h('customer_id')} AS hk, extract_ts, {_hc('customer_name', 'segment')} AS hd
+  FROM w
+  UNION ALL SELECT 'sat_customer_location_wide', {_h('customer_id')}, extract_ts,
+    {_hc('country', 'region', 'state', 'city', 'postal_code')} FROM w
+  UNION ALL SELECT 'sat_product_wide', {_h('product_id')}, extract_ts,
+    {_hc('product_name', 'category', 'sub_category')} FROM w
+  UNION ALL SELECT 'sat_order_wide', {_h('order_id')}, extract_ts, {_h('ship_mode')} FROM w
+  UNION ALL SELECT 'sat_order_product_wide',
+    {_hc(_h('order_id'), _h('product_id'), 'CAST(row_id AS VARCHAR)')}, extract_ts,
+    {_hc('sales', 'quantity', 'discount', 'profit')} FROM w)
+SELECT * FROM narrow_part
+UNION ALL
+SELECT t, hk, extract_ts, CAST(count(DISTINCT hd) AS BIGINT) FROM x GROUP BY t, hk, extract_ts
+HAVING count(DISTINCT hd) >= 2
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -562,4 +638,9 @@ def oracle_queries() -> dict[str, str]:
         "stage_wide": STAGE_WIDE,
         "customer_moves_report": CUSTOMER_MOVES_REPORT,
         "ship_delay_by_mode": SHIP_DELAY_BY_MODE,
+        "sat_as_of": SAT_AS_OF,
+        "line_corrections_report": LINE_CORRECTIONS_REPORT,
+        "sales_by_category_as_of": SALES_BY_CATEGORY_AS_OF,
+        "sales_by_region_segment": SALES_BY_REGION_SEGMENT,
+        "audit_sat_conflicts": AUDIT_SAT_CONFLICTS,
     }
