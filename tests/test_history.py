@@ -129,3 +129,27 @@ def test_narrow_load_ignores_input_order_and_partitioning(spark, data_dir):
     narrow.load_narrow(spark, raw.orderBy(F.rand(3)).repartition(7), second)
     for name in narrow.NARROW_MODEL.table_names():
         assert rows_of_spark(first.read(name)) == rows_of_spark(second.read(name)), name
+
+
+def test_approximate_reports_stay_within_their_error_bounds(spark, data_dir):
+    """Distinct-order estimates within 5 %, quantiles within 1 % of n by rank, against exact answers."""
+    import math
+
+    folder = os.path.join(data_dir, "sf0.01")
+    lines = wide.latest_lines(read_order_lines(spark, folder)).where(F.col("category").isNotNull())
+    exact = {r.category: (r.orders, r.n) for r in lines.groupBy("category").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("n")).collect()}
+    for r in wide.approx_distinct_orders_by_category(spark, folder).collect():
+        orders, n = exact[r.category]
+        assert r.lines == n
+        assert abs(r.approx_orders - orders) <= 0.05 * orders
+    sales = lines.where(F.col("sales").isNotNull()).select("category", "sales").toPandas()
+    for r in wide.approx_sales_quantiles(spark, folder).collect():
+        values = sorted(sales[sales.category == r.category]["sales"])
+        n = len(values)
+        assert r.lines == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            lo = sum(v < got for v in values) + 1
+            hi = sum(v <= got for v in values)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r.category, q)
