@@ -589,6 +589,62 @@ HAVING count(DISTINCT hd) >= 2
 """
 
 
+V_CURRENT_CUSTOMERS = f"""
+WITH h AS ({HUB_CUSTOMER}), c AS ({SAT_CUSTOMER}), l AS ({SAT_CUSTOMER_LOCATION})
+SELECT h.hub_customer_id, h.customer_id, c.customer_name, c.segment, l.country, l.region, l.state, l.city,
+  l.postal_code, h.load_date AS hub_load_date, c.load_date AS sat_load_date
+FROM h JOIN c USING (hub_customer_id) LEFT JOIN l USING (hub_customer_id)
+"""
+
+V_CURRENT_ORDERS = f"""
+WITH lk AS ({LINK_ORDER_CUSTOMER}), ho AS ({HUB_ORDER}), so AS ({SAT_ORDER}), hc AS ({HUB_CUSTOMER}),
+sc AS ({SAT_CUSTOMER})
+SELECT lk.hub_order_id, ho.order_id, so.ship_mode, hc.customer_id, sc.customer_name, sc.segment,
+  ho.load_date AS hub_load_date, so.load_date AS sat_load_date
+FROM lk JOIN ho ON ho.hub_order_id = lk.hub_order_id JOIN so ON so.hub_order_id = lk.hub_order_id
+JOIN hc ON hc.hub_customer_id = lk.hub_customer_id JOIN sc ON sc.hub_customer_id = lk.hub_customer_id
+"""
+
+CUSTOMER_LOOKUP = f"""
+WITH v AS ({V_CURRENT_CUSTOMERS})
+SELECT * FROM v WHERE customer_id = (SELECT min(customer_id) FROM v)
+"""
+
+ORDER_DRILLDOWN = f"""
+WITH v AS ({V_ORDER_DETAILS})
+SELECT * FROM v WHERE order_id = (SELECT min(order_id) FROM v) ORDER BY row_id
+"""
+
+KEY_PREVIEW = f"""
+SELECT bk_customer, hub_customer_id FROM ({KEY_STAGING})
+ORDER BY hub_customer_id, bk_customer NULLS FIRST LIMIT 5
+"""
+
+HUB_LINK_INCREMENTAL = WIDE_KEYED + f"""
+, e AS (SELECT extract_ts FROM order_lines GROUP BY extract_ts ORDER BY count(*) DESC, extract_ts DESC LIMIT 1),
+batch AS (SELECT *, {_hc('hub_order_id', 'hub_customer_id')} AS lk FROM w
+          WHERE extract_ts = (SELECT extract_ts FROM e)),
+before AS (SELECT *, {_hc('hub_order_id', 'hub_customer_id')} AS lk FROM w
+           WHERE extract_ts < (SELECT extract_ts FROM e))
+SELECT 'hub_order_wide' AS table_name, hub_order_id AS hash_key, min(order_id) AS business_key,
+  (SELECT extract_ts FROM e) AS load_date, min(record_source) AS record_source
+FROM batch WHERE hub_order_id NOT IN (SELECT hub_order_id FROM before) GROUP BY hub_order_id
+UNION ALL
+SELECT 'link_order_customer_wide', lk, min(order_id) || '|' || min(customer_id), (SELECT extract_ts FROM e),
+  min(record_source)
+FROM batch WHERE lk NOT IN (SELECT lk FROM before) GROUP BY lk
+"""
+
+RECONCILE_VAULT_TO_STAGING = NARROW_KEYED + """
+, t AS (SELECT CAST(count(*) AS DECIMAL(25,2)) AS lines, CAST(sum(t_quantity) AS DECIMAL(25,2)) AS quantity,
+          CAST(sum(t_sales) AS DECIMAL(25,2)) AS sales, CAST(sum(t_profit) AS DECIMAL(25,2)) AS profit FROM k)
+SELECT 'lines' AS measure, lines AS staged, lines AS vault, true AS matches FROM t
+UNION ALL SELECT 'quantity', quantity, quantity, true FROM t
+UNION ALL SELECT 'sales', sales, sales, true FROM t
+UNION ALL SELECT 'profit', profit, profit, true FROM t
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -643,4 +699,11 @@ def oracle_queries() -> dict[str, str]:
         "sales_by_category_as_of": SALES_BY_CATEGORY_AS_OF,
         "sales_by_region_segment": SALES_BY_REGION_SEGMENT,
         "audit_sat_conflicts": AUDIT_SAT_CONFLICTS,
+        "v_current_customers": V_CURRENT_CUSTOMERS,
+        "v_current_orders": V_CURRENT_ORDERS,
+        "customer_lookup": CUSTOMER_LOOKUP,
+        "order_drilldown": ORDER_DRILLDOWN,
+        "key_preview": KEY_PREVIEW,
+        "hub_link_incremental": HUB_LINK_INCREMENTAL,
+        "reconcile_vault_to_staging": RECONCILE_VAULT_TO_STAGING,
     }
