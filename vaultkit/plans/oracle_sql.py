@@ -645,6 +645,52 @@ UNION ALL SELECT 'profit', profit, profit, true FROM t
 """
 
 
+
+def _violations(table: str, sql: str, not_null: list[str], limits: dict[str, int]) -> str:
+    checks = [(c, "not_null", f"{c} IS NULL") for c in not_null]
+    checks += [(c, "max_length", f"length({c}) > {n}") for c, n in limits.items()]
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{r}' AS rule, "
+             f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS violations FROM t_{table}"
+             for c, r, cond in checks]
+    return f"t_{table} AS ({sql})", " UNION ALL ".join(parts)
+
+
+_ATTR_LIMITS = {"customer_name": 255, "segment": 50, "country": 100, "region": 50, "state": 50, "city": 100,
+                "postal_code": 20, "product_name": 500, "category": 100, "sub_category": 100, "ship_mode": 50}
+
+
+def _audit_columns() -> str:
+    audit = "load_date", "record_source"
+    specs = [
+        ("hub_customer_wide", HUB_CUSTOMER_WIDE, ["hub_customer_id", "customer_id"], {"customer_id": 255}),
+        ("hub_product_wide", HUB_PRODUCT_WIDE, ["hub_product_id", "product_id"], {"product_id": 100}),
+        ("hub_order_wide", HUB_ORDER_WIDE, ["hub_order_id", "order_id"], {"order_id": 50}),
+        ("link_order_customer_wide", LINK_ORDER_CUSTOMER_WIDE,
+         ["link_order_customer_id", "hub_customer_id", "hub_order_id"], {}),
+        ("link_order_product_wide", LINK_ORDER_PRODUCT_WIDE,
+         ["link_order_product_id", "hub_order_id", "hub_product_id"], {}),
+        ("sat_customer_wide", SAT_CUSTOMER_WIDE, ["hub_customer_id", "hash_diff"],
+         {c: _ATTR_LIMITS[c] for c in ("customer_name", "segment")}),
+        ("sat_customer_location_wide", SAT_CUSTOMER_LOCATION_WIDE, ["hub_customer_id", "hash_diff"],
+         {c: _ATTR_LIMITS[c] for c in ("country", "region", "state", "city", "postal_code")}),
+        ("sat_product_wide", SAT_PRODUCT_WIDE, ["hub_product_id", "hash_diff"],
+         {c: _ATTR_LIMITS[c] for c in ("product_name", "category", "sub_category")}),
+        ("sat_order_wide", SAT_ORDER_WIDE, ["hub_order_id", "hash_diff"], {"ship_mode": 50}),
+        ("sat_order_product_wide", SAT_ORDER_PRODUCT_WIDE, ["link_order_product_id", "hash_diff"], {}),
+    ]
+    ctes, selects = [], []
+    for table, sql, keys, limits in specs:
+        hashes = {c: 32 for c in keys if c.endswith("_id") and c.startswith(("hub_", "link_")) or c == "hash_diff"}
+        cte, sel = _violations(table, sql, [*keys, *audit], {**hashes, **limits, "record_source": 50})
+        ctes.append(cte)
+        selects.append(sel)
+    return ("WITH " + ",\n".join(ctes) + "\nSELECT * FROM (" + " UNION ALL ".join(selects)
+            + ") WHERE violations > 0")
+
+
+AUDIT_COLUMNS = _audit_columns()
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -706,4 +752,5 @@ def oracle_queries() -> dict[str, str]:
         "key_preview": KEY_PREVIEW,
         "hub_link_incremental": HUB_LINK_INCREMENTAL,
         "reconcile_vault_to_staging": RECONCILE_VAULT_TO_STAGING,
+        "audit_columns": AUDIT_COLUMNS,
     }
