@@ -691,6 +691,19 @@ def _audit_columns() -> str:
 AUDIT_COLUMNS = _audit_columns()
 
 
+# The extract with the most rows, newest on ties: the default extract of incremental jobs.
+_BUSIEST = "(SELECT extract_ts FROM order_lines GROUP BY extract_ts ORDER BY count(*) DESC, extract_ts DESC LIMIT 1)"
+
+SAT_CHANGE_DETECT = f"""
+WITH v AS ({SAT_ORDER_PRODUCT_WIDE.replace(
+    "SELECT DISTINCT * FROM order_lines",
+    "SELECT DISTINCT * FROM order_lines WHERE extract_ts <= " + _BUSIEST)})
+SELECT link_order_product_id, load_date, CAST(NULL AS TIMESTAMP) AS load_end_date, hash_diff, record_source,
+  sales, quantity, discount, profit
+FROM v WHERE load_date = {_BUSIEST}
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -753,4 +766,5 @@ def oracle_queries() -> dict[str, str]:
         "hub_link_incremental": HUB_LINK_INCREMENTAL,
         "reconcile_vault_to_staging": RECONCILE_VAULT_TO_STAGING,
         "audit_columns": AUDIT_COLUMNS,
+        "sat_change_detect": SAT_CHANGE_DETECT,
     }
