@@ -704,6 +704,27 @@ FROM v WHERE load_date = {_BUSIEST}
 """
 
 
+
+def _count_rows(parts: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+                              for name, sql in parts)
+
+
+VAULT_LOAD_NARROW = _count_rows([
+    ("quarantine", VALIDATE_NARROW), ("hub_customer", HUB_CUSTOMER), ("hub_product", HUB_PRODUCT),
+    ("hub_order", HUB_ORDER), ("link_order_customer", LINK_ORDER_CUSTOMER),
+    ("link_order_product", LINK_ORDER_PRODUCT), ("sat_customer", SAT_CUSTOMER),
+    ("sat_customer_location", SAT_CUSTOMER_LOCATION), ("sat_product", SAT_PRODUCT), ("sat_order", SAT_ORDER),
+    ("sat_order_product", SAT_ORDER_PRODUCT)])
+
+VAULT_LOAD_WIDE = _count_rows([
+    ("quarantine", VALIDATE_WIDE), ("hub_customer_wide", HUB_CUSTOMER_WIDE), ("hub_product_wide", HUB_PRODUCT_WIDE),
+    ("hub_order_wide", HUB_ORDER_WIDE), ("link_order_customer_wide", LINK_ORDER_CUSTOMER_WIDE),
+    ("link_order_product_wide", LINK_ORDER_PRODUCT_WIDE), ("sat_customer_wide", SAT_CUSTOMER_WIDE),
+    ("sat_customer_location_wide", SAT_CUSTOMER_LOCATION_WIDE), ("sat_product_wide", SAT_PRODUCT_WIDE),
+    ("sat_order_wide", SAT_ORDER_WIDE), ("sat_order_product_wide", SAT_ORDER_PRODUCT_WIDE)])
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -767,4 +788,6 @@ def oracle_queries() -> dict[str, str]:
         "reconcile_vault_to_staging": RECONCILE_VAULT_TO_STAGING,
         "audit_columns": AUDIT_COLUMNS,
         "sat_change_detect": SAT_CHANGE_DETECT,
+        "vault_load_narrow": VAULT_LOAD_NARROW,
+        "vault_load_wide": VAULT_LOAD_WIDE,
     }
