@@ -725,6 +725,14 @@ VAULT_LOAD_WIDE = _count_rows([
     ("sat_order_wide", SAT_ORDER_WIDE), ("sat_order_product_wide", SAT_ORDER_PRODUCT_WIDE)])
 
 
+STAGE_NARROW = "SELECT * FROM retail_staging"
+
+VAULT_RELOAD_UNCHANGED = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(0 AS BIGINT) AS rows_added"
+    for name in ("hub_customer", "hub_product", "hub_order", "link_order_customer", "link_order_product",
+                 "sat_customer", "sat_customer_location", "sat_product", "sat_order", "sat_order_product"))
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -790,4 +798,6 @@ def oracle_queries() -> dict[str, str]:
         "sat_change_detect": SAT_CHANGE_DETECT,
         "vault_load_narrow": VAULT_LOAD_NARROW,
         "vault_load_wide": VAULT_LOAD_WIDE,
+        "stage_narrow": STAGE_NARROW,
+        "vault_reload_unchanged": VAULT_RELOAD_UNCHANGED,
     }
