@@ -4,9 +4,10 @@ Documents are sets of word shingles. Equal sets are joined as one. Sets that
 share too few shingles with all others together cannot link and drop out. The
 rest are indexed by their rarest shingles:
 
-* every index list has a leader, its smallest set, and all its sets are first
-  compared with it. Where they form one component, the list is done;
-* otherwise the list is cut into blocks by size and position, and a pair of
+* every index list has a leader, and all its sets are first compared with it.
+  Where they form one component, the list is done; otherwise those still apart
+  are compared with further leaders, which leaves few of them;
+* the rest of a list is cut into blocks by size and position, and a pair of
   blocks is skipped if the positions leave too few shingles to share;
 * a set's answers follow from those of a similar set: two sets whose distances
   to their leader differ by more than a link allows are never compared.
@@ -30,6 +31,8 @@ PERCENT = 75
 PART_BYTES = 32_000_000
 COUNT_BYTES = 12_000_000
 BLOCK_SETS = 64
+#: Leaders that each index list tries before its remaining pairs are compared.
+LEADERS = 2
 
 
 def _set_key(shingles: np.ndarray) -> tuple[int, int]:
@@ -108,14 +111,28 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
             shared = np.r_[False, same] | np.r_[same, False]
             counts = np.bincount((entries[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(names))
             keys = names
-        return type(parcels)({"a": keys[counts > 0], "shared": counts[counts > 0]})
+        keys, counts = keys[counts > 0], counts[counts > 0]
+        bucket = keys.view(np.uint64) % np.uint64(parts)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(parts + 1))
+        rows = [
+            (int(at), keys[order[cuts[at] : cuts[at + 1]]].tobytes(), counts[order[cuts[at] : cuts[at + 1]]].tobytes())
+            for at in np.flatnonzero(np.diff(cuts))
+        ]
+        return type(parcels)(rows, columns=["bucket", "sets", "sizes"])
+
+    def add_up(found):
+        keys, owner = np.unique(np.concatenate([np.frombuffer(x, np.int64) for x in found["sets"]]), return_inverse=True)
+        counts = np.concatenate([np.frombuffer(x, np.int64) for x in found["sizes"]])
+        return type(found)({"a": keys, "shared": np.bincount(owner, counts).astype(np.int64)})
 
     # Settled counts need no partner, so they are dealt by batch rather than gathered in one group.
     sent = docs.select("text").mapInArrow(send, "part int, sets binary, sizes binary, low binary")
     group = F.when(F.col("part") < 0, F.xxhash64("sets") % parts).otherwise(F.col("part").cast("long"))
-    return sent.groupBy((F.col("part") < 0).alias("settled"), group.alias("group")).applyInPandas(settle, "a long, shared long").groupBy(
-        "a"
-    ).agg(F.sum("shared").alias("shared"))
+    settled = sent.groupBy((F.col("part") < 0).alias("settled"), group.alias("group")).applyInPandas(
+        settle, "bucket int, sets binary, sizes binary"
+    )
+    return settled.groupBy("bucket").applyInPandas(add_up, "a long, shared long")
 
 
 def _sets_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -179,32 +196,38 @@ def _blocked_pairs(entries: DataFrame) -> DataFrame:
     """Pairs of sets from different components that an index list does not rule out."""
     band = F.floor(F.log("n") / -np.log(PERCENT / 100)).cast("int")
     spread = F.pmod(F.xxhash64("id"), F.ceil(F.col("sets") / BLOCK_SETS))
-    blocks = entries.groupBy("shingle", band.alias("band"), F.floor(F.log2(F.col("at") + 1)).alias("depth"), spread.alias("spread")).agg(
+    # A component's sets share blocks of their own, which are never paired with each other.
+    kind = F.when(F.col("component") != F.col("id"), F.col("component"))
+    depth = F.floor(F.log2(F.col("at") + 1))
+    blocks = entries.groupBy("shingle", band.alias("band"), depth.alias("depth"), kind.alias("kind"), spread.alias("spread")).agg(
         F.collect_list(F.struct("id", "n", "at", "component", "distance")).alias("held"),
         F.min("n").alias("least"),
-        F.max("n").alias("most"),
         F.max(F.col("n") - F.col("at")).alias("rest"),
-        F.min("component").alias("first"),
-        F.max("component").alias("last"),
     )
     x, y = blocks.alias("x"), blocks.alias("y")
     needed = (F.col("x.least") + F.col("y.least")) * PERCENT / (100 + PERCENT)
     useful = (
         (F.abs(F.col("x.band") - F.col("y.band")) <= 1)
         & (F.least("x.rest", "y.rest") >= needed - 1e-9)
-        & ((F.col("x.first") != F.col("y.last")) | (F.col("x.last") != F.col("y.first")))
-    )
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & useful).select(F.col("x.held").alias("p"), F.col("y.held").alias("q"))
-    pairs = pairs.select(F.explode("p").alias("p"), "q").select("p", F.explode("q").alias("q"))
-    apart = F.abs(F.col("p.distance") - F.col("q.distance"))
-    return (
-        pairs.where((F.col("p.id") < F.col("q.id")) & (F.col("p.component") != F.col("q.component")))
-        .where(_could_link(F.col("p.n"), F.col("q.n"), F.col("p.at"), F.col("q.at")))
-        .where(apart <= 1 - PERCENT / 100 + 1e-9)
-        .select(F.col("p.id").alias("x"), F.col("q.id").alias("y"))
-        .distinct()
+        & (F.col("x.kind").isNull() | F.col("y.kind").isNull() | (F.col("x.kind") != F.col("y.kind")))
     )
 
+    def worth_comparing(p: Column, q: Column) -> Column:
+        near = F.coalesce(F.abs(p["distance"] - q["distance"]) <= 1 - PERCENT / 100 + 1e-9, F.lit(True))
+        return (p["id"] < q["id"]) & (p["component"] != q["component"]) & near & _could_link(p["n"], q["n"], p["at"], q["at"])
+
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & useful).select(F.explode("x.held").alias("p"), F.col("y.held").alias("q"))
+    pairs = pairs.select("p", F.explode(F.filter("q", lambda q: worth_comparing(F.col("p"), q))).alias("q"))
+    return pairs.select(F.col("p.id").alias("x"), F.col("q.id").alias("y")).distinct()
+
+
+def _mixed_lists(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Entries with their component, of those lists whose sets are not all in one."""
+    parts = connected_components(links).withColumnRenamed("node", "id")
+    placed = entries.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m <> n")
+    return stored(placed.join(mixed.select("shingle"), "shingle", "left_semi"), "index-entries")
+
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Groups of documents connected by links of Jaccard similarity 0.75 or more.
@@ -223,20 +246,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(_sets_of(docs, chosen.where("id is not null")), "shingle-sets")
     entries = stored(_rarest(sets), "rarest-shingles")
 
-    leaders = entries.where("id <> leader").select(F.col("id").alias("x"), F.col("leader").alias("y")).distinct()
-    led = stored(_links(leaders, sets), "links-to-leaders")
-    links = led.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    parts = connected_components(links)
-    placed = (
-        entries.join(parts.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .join(led.select(F.col("x").alias("id"), F.col("y").alias("leader"), "distance"), ["id", "leader"], "left")
-        .where("id <> leader")  # already compared with the whole list
-    )
-    placed = stored(placed, "index-entries")
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m <> n").select("shingle")
-    found = _links(_blocked_pairs(placed.join(mixed, "shingle", "left_semi")), sets).where("linked")
-    groups = connected_components(links.unionByName(found.select(F.col("x").alias("a"), F.col("y").alias("b"))))
+    def linked(found: DataFrame) -> DataFrame:
+        return found.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
+
+    first = entries.where("id <> leader").select(F.col("id").alias("x"), F.col("leader").alias("y")).distinct()
+    led = stored(_links(first, sets), "links-to-leaders")
+    links = linked(led)
+    known = led.select(F.col("x").alias("id"), F.col("y").alias("leader"), "distance")
+    rest = _mixed_lists(entries.join(known, ["id", "leader"], "left").where("id <> leader"), links)
+    for turn in range(1, LEADERS):
+        leaders = rest.groupBy("shingle").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("to"))
+        apart = rest.join(leaders, "shingle").where("component <> to.component").select(F.col("id").alias("x"), F.col("to.id").alias("y"))
+        links = stored(links.unionByName(linked(_links(apart.distinct(), sets))), "links-to-leaders")
+        rest = _mixed_lists(rest.drop("component"), links)
+    groups = connected_components(links.unionByName(linked(_links(_blocked_pairs(rest), sets))))
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left").where("copies > 1 or component is not null")
     named = named.select("a", "b", F.coalesce("component", "id").alias("group_id"))
