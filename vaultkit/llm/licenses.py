@@ -81,7 +81,7 @@ def evaluate(expression: str, allowed: tuple[str, ...] = PERMISSIVE) -> tuple[se
                 continue
             right, left = values.pop(), values.pop()
             values.append({"or": left or right, "and": left and right, "with": left}[token])
-        elif token.endswith("-exception"):
+        elif "-exception" in token:
             values.append(True)  # an exception adds rights, so it never forbids
         else:
             labels.add(family(token))
