@@ -5,8 +5,7 @@ share too few shingles with all others together cannot link and drop out. The
 rest are indexed by their rarest shingles:
 
 * every index list has a leader, and all its sets are first compared with it.
-  Where they form one component, the list is done; otherwise those still apart
-  are compared with further leaders, which leaves few of them;
+  Where they form one component, the list is done;
 * the rest of a list is cut into blocks by size and position, and a pair of
   blocks is skipped if the positions leave too few shingles to share;
 * a set's answers follow from those of a similar set: two sets whose distances
@@ -31,8 +30,6 @@ PERCENT = 75
 PART_BYTES = 32_000_000
 COUNT_BYTES = 12_000_000
 BLOCK_SETS = 64
-#: Leaders that each index list tries before its remaining pairs are compared.
-LEADERS = 2
 
 
 def _set_key(shingles: np.ndarray) -> tuple[int, int]:
@@ -254,11 +251,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = linked(led)
     known = led.select(F.col("x").alias("id"), F.col("y").alias("leader"), "distance")
     rest = _mixed_lists(entries.join(known, ["id", "leader"], "left").where("id <> leader"), links)
-    for turn in range(1, LEADERS):
-        leaders = rest.groupBy("shingle").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("to"))
-        apart = rest.join(leaders, "shingle").where("component <> to.component").select(F.col("id").alias("x"), F.col("to.id").alias("y"))
-        links = stored(links.unionByName(linked(_links(apart.distinct(), sets))), "links-to-leaders")
-        rest = _mixed_lists(rest.drop("component"), links)
     groups = connected_components(links.unionByName(linked(_links(_blocked_pairs(rest), sets))))
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left").where("copies > 1 or component is not null")
