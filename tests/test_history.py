@@ -106,7 +106,7 @@ def test_scd2_end_dates_match_the_loader(spark, data_dir):
 def test_change_detection_equals_the_versions_a_rebuild_dates_at_the_extract(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     raw = read_order_lines(spark, folder)
-    e = incremental.busiest_extract(raw)
+    e = incremental.latest_extract(raw)
     at = F.lit(e).cast("timestamp_ntz")
     detected = incremental.sat_change_detect(spark, folder, e)
     upto = wide.WideTables(wide.keyed_feed(raw.where(F.col("extract_ts") <= at)))

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain decimal and plain integer text, ASCII digits only.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
+# Plain decimal and plain integer text, ASCII digits only. They end at \z, as $ also matches before a last line feed.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 # Plain decimals whose value lies in [0, 1]: signed zero, 0.x, or one.
-UNIT_INTERVAL = r"^(-?0+(\.0+)?|0+\.[0-9]+|0*1(\.0+)?)$"
+UNIT_INTERVAL = r"^(-?0+(\.0+)?|0+\.[0-9]+|0*1(\.0+)?)\z"
 # Plain integers whose value is below one: zero or any negative number.
-BELOW_ONE_INTEGER = r"^(-[0-9]+|0+)$"
-FIVE_DIGITS = r"^[0-9]{5}$"
+BELOW_ONE_INTEGER = r"^(-[0-9]+|0+)\z"
+FIVE_DIGITS = r"^[0-9]{5}\z"
 
 # Warehouse types of the four measures.
 SALES_TYPE = "decimal(15,2)"

@@ -224,37 +224,6 @@ def sat_order_product(spark: SparkSession, folder: str, load_time: str = DEFAULT
     return _one_table(spark, folder, "sat_order_product", load_time, source, needs_lines=True)
 
 
-# Pairs of the order-customer link as originally written, refused beyond this many.
-MAX_CARTESIAN_PAIRS = 50_000_000
-PAIRS_PER_TASK = 200_000
-
-
-def link_order_customer_cartesian(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME,
-                                  source: str = DEFAULT_SOURCE,
-                                  max_pairs: int = MAX_CARTESIAN_PAIRS) -> DataFrame:
-    """Every order key paired with every customer key, as the original load wrote it.
-
-    The result grows with orders times customers, so both hub sizes are
-    counted first and the job refuses (rather than truncates) beyond
-    ``max_pairs``.  The smaller hub is broadcast only after that check.
-    """
-    keyed = keyed_rows(read_narrow(spark, folder), load_time, source)
-    orders = V.hub_rows(keyed, NARROW_MODEL.hub("hub_order")).select("hub_order_id")
-    customers = V.hub_rows(keyed, NARROW_MODEL.hub("hub_customer")).select("hub_customer_id")
-    n_orders, n_customers = orders.count(), customers.count()
-    if n_orders * n_customers > max_pairs:
-        raise ValueError(f"{n_orders} orders x {n_customers} customers exceeds the cap of {max_pairs} pairs")
-    small, big = (orders, customers) if n_orders <= n_customers else (customers, orders)
-    # Spread the larger hub so each task emits a bounded share of the pairs.
-    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_orders * n_customers // PAIRS_PER_TASK + 1)
-    pairs = big.repartition(slices).crossJoin(F.broadcast(small))
-    return pairs.select(
-        composite_hash_key("hub_order_id", "hub_customer_id").alias("link_order_customer_id"),
-        "hub_customer_id", "hub_order_id",
-        F.lit(load_time).cast("timestamp_ntz").alias("load_date"), F.lit(source).alias("record_source"),
-    )
-
-
 # -- the whole load ---------------------------------------------------------------
 def load_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_time: str = DEFAULT_LOAD_TIME,
                 source: str = DEFAULT_SOURCE) -> DataFrame:

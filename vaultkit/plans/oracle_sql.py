@@ -691,16 +691,16 @@ def _audit_columns() -> str:
 AUDIT_COLUMNS = _audit_columns()
 
 
-# The extract with the most rows, newest on ties: the default extract of incremental jobs.
-_BUSIEST = "(SELECT extract_ts FROM order_lines GROUP BY extract_ts ORDER BY count(*) DESC, extract_ts DESC LIMIT 1)"
+# The newest extract: the default of incremental jobs.
+_NEWEST = "(SELECT max(extract_ts) FROM order_lines)"
 
 SAT_CHANGE_DETECT = f"""
 WITH v AS ({SAT_ORDER_PRODUCT_WIDE.replace(
     "SELECT DISTINCT * FROM order_lines",
-    "SELECT DISTINCT * FROM order_lines WHERE extract_ts <= " + _BUSIEST)})
+    "SELECT DISTINCT * FROM order_lines WHERE extract_ts <= " + _NEWEST)})
 SELECT link_order_product_id, load_date, CAST(NULL AS TIMESTAMP) AS load_end_date, hash_diff, record_source,
   sales, quantity, discount, profit
-FROM v WHERE load_date = {_BUSIEST}
+FROM v WHERE load_date = {_NEWEST}
 """
 
 
