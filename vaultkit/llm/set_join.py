@@ -28,7 +28,9 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Shingles that one part of the sharing count holds on average.
 PART_BYTES = 32_000_000
-COUNT_BYTES = 12_000_000
+COUNT_BYTES = 6_000_000
+#: A part is settled in so many ranges of its shingles, one after the other, to bound memory.
+RANGES = 8
 BLOCK_SETS = 64
 
 
@@ -101,12 +103,17 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
         counts = np.concatenate([np.frombuffer(x, np.int64) for x in parcels["sizes"]])
         if parcels["part"].iloc[0] >= 0:
             # 32 bits are enough within a part: a chance match only keeps a set that is compared in full later.
-            low = np.concatenate([np.frombuffer(x, np.uint32) for x in parcels["low"]]).astype(np.uint64)
+            low = np.concatenate([np.frombuffer(x, np.uint32) for x in parcels["low"]])
             names, owner = np.unique(keys, return_inverse=True)
-            entries = np.unique(low << np.uint64(32) | np.repeat(owner, counts).astype(np.uint64))
-            same = (entries[1:] ^ entries[:-1]) <= np.uint64(0xFFFFFFFF)
-            shared = np.r_[False, same] | np.r_[same, False]
-            counts = np.bincount((entries[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(names))
+            owner = np.repeat(owner.astype(np.uint32), counts)
+            counts = np.zeros(len(names), dtype=np.int64)
+            range_of = (low.astype(np.uint64) * np.uint64(RANGES) >> np.uint64(32)).astype(np.uint8)
+            for at in range(RANGES):
+                here = range_of == at
+                entries = np.unique(low[here].astype(np.uint64) << np.uint64(32) | owner[here])
+                same = (entries[1:] ^ entries[:-1]) <= np.uint64(0xFFFFFFFF)
+                shared = (np.r_[False, same] | np.r_[same, False])[: len(entries)]
+                counts += np.bincount((entries[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(names))
             keys = names
         keys, counts = keys[counts > 0], counts[counts > 0]
         bucket = keys.view(np.uint64) % np.uint64(parts)
