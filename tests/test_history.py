@@ -10,8 +10,8 @@ from tests.compare import rows_of_spark
 from vaultkit.model import Satellite
 from vaultkit.operators import vault as V
 from vaultkit.operators.rownum import assign_row_ids
-from vaultkit.plans import crm, incremental, narrow, wide
-from vaultkit.sources.feeds import read_narrow, read_order_lines
+from vaultkit.plans import crm, incremental, narrow, views, wide
+from vaultkit.sources.feeds import read_customer_updates, read_narrow, read_order_lines
 from vaultkit.sources.store import VaultStore, work_root
 
 
@@ -87,6 +87,37 @@ def test_unchanged_reload_adds_nothing(spark, data_dir):
     assert {r.table_name: r.rows_added for r in out.collect()} == {n: 0 for n in narrow.NARROW_MODEL.table_names()}
 
 
+def test_second_narrow_batch_keeps_every_line(spark, data_dir):
+    raw = read_narrow(spark, os.path.join(data_dir, "odd"))
+    times = sorted(r[0] for r in raw.select("extract_ts").distinct().collect() if r[0])
+    late = F.coalesce(F.col("extract_ts") > F.lit(times[len(times) // 2 - 1]), F.lit(False))
+    store = VaultStore(spark, work_root(spark, "test-batches"), fresh=True)
+    narrow.load_narrow(spark, raw.where(~late), store, batch="early")
+    added = narrow.reload_narrow(spark, raw.where(late), store, "2025-03-01 00:00:00", batch="late")
+    assert {r.table_name: r.rows_added for r in added.collect()}["sat_order_product"] > 0
+    accepted = narrow.accepted_narrow(raw)
+    assert store.read("link_order_product").count() == store.read("sat_order_product").count() == accepted.count()
+    again = narrow.reload_narrow(spark, raw.where(late), store, "2025-03-02 00:00:00", batch="late")
+    assert all(r.rows_added == 0 for r in again.collect())
+    details = views.order_details(views.stored_tables(store))
+    assert all(r.matches for r in views.reconcile(accepted, details).collect())
+    found = {r.measure: r.matches for r in views.reconcile(accepted, details.where("row_id <> 1")).collect()}
+    assert not found["lines"]
+
+
+def test_late_change_rows_give_the_history_of_a_rebuild(spark, data_dir):
+    feed = read_customer_updates(spark, os.path.join(data_dir, "odd"))
+    store = VaultStore(spark, work_root(spark, "test-late-changes"), fresh=True)
+    half = F.pmod(F.xxhash64("customer_id", "changed_at"), F.lit(2))
+    for part in (0, 1, 1):  # the last load is repeated
+        got = crm.load_change_feed(store, feed.where(half == part), crm.customer_versions,
+                                   "hub_customer", "hub_customer_id", "customer_id", "customer_changes")
+    want = crm.customer_versions(feed)
+    assert rows_of_spark(got) == rows_of_spark(want)
+    hub = store.read("hub_customer").select("hub_customer_id")
+    assert rows_of_spark(hub) == rows_of_spark(want.select("hub_customer_id").distinct())
+
+
 def test_history_intervals_never_overlap_with_one_open_version(spark, data_dir):
     versions = crm.crm_customer_load(spark, os.path.join(data_dir, "odd")).toPandas()
     for _, g in versions.groupby("hub_customer_id"):

@@ -33,7 +33,8 @@ def test_staging_csv_round_trip(spark, data_dir):
     expected = rows.select(*[F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) if c != "postal_code" else F.col(c)
                              for c in NARROW_COLUMNS])
     path = os.path.join(tempfile.mkdtemp(prefix="vaultkit-csv-"), "staging.csv")
-    (rows.toDF(*HEADERS).coalesce(1).write.option("header", True).option("escape", '"')
+    # The export may order its columns differently.
+    (rows.toDF(*HEADERS).select(*[f"`{h}`" for h in reversed(HEADERS)]).coalesce(1).write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     back = read_narrow_csv(spark, path, extract_ts="2024-01-02 02:00:00")
     assert back.schema == NARROW_SCHEMA

@@ -103,7 +103,3 @@ class Model:
         if sat.parent not in [h.name for h in self.hubs] + [lk.name for lk in self.links]:
             raise ValueError(f"satellite {sat.name} hangs on unknown parent {sat.parent}")
         return replace(self, satellites=(*self.satellites, sat))
-
-    def with_hub_limit(self, hub_name: str, max_length: int) -> "Model":
-        hubs = tuple(replace(h, max_length=max_length) if h.name == hub_name else h for h in self.hubs)
-        return replace(self, hubs=hubs)

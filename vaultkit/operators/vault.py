@@ -170,12 +170,6 @@ def start_versions(winners: DataFrame, key: str) -> DataFrame:
     return winners.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col(HASH_DIFF))).drop("_prev")
 
 
-def close_versions(versions: DataFrame, key: str, load_date: str = LOAD_DATE) -> DataFrame:
-    """Derive ``load_end_date`` as the next version's load date (type 2 history)."""
-    w = Window.partitionBy(key).orderBy(load_date)
-    return versions.withColumn(LOAD_END_DATE, F.lead(load_date).over(w))
-
-
 def satellite_shape(rows: DataFrame, sat: Satellite, with_end: bool) -> DataFrame:
     """Project winner rows to the stored satellite layout."""
     end = F.col(LOAD_END_DATE) if with_end else F.lit(None).cast("timestamp_ntz")

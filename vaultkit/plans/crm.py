@@ -9,6 +9,8 @@ record ingested last wins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,34 +62,37 @@ def product_versions(feed: DataFrame) -> DataFrame:
     return change_feed_versions(feed, "product_id", "hub_product_id", PRODUCT_ATTRIBUTES, "pim")
 
 
-def load_change_feed(store: VaultStore, versions: DataFrame, hub_name: str, hub_key: str,
-                     business_key: str, sat_name: str) -> DataFrame:
-    """Add unseen keys to the hub (first version's time) and append the new satellite versions."""
+def load_change_feed(store: VaultStore, changes: DataFrame, versions_of: Callable[[DataFrame], DataFrame],
+                     hub_name: str, hub_key: str, business_key: str, log_name: str) -> DataFrame:
+    """Append change rows to their log, add unseen keys to the hub and return the full history.
+
+    The history is derived from all stored rows on read, so a row that arrives
+    in a later load than its successors still lands in its place, and rows
+    appended twice by a retried load count once.
+    """
+    store.create(log_name, changes.schema)
+    store.append(log_name, changes)
+    versions = versions_of(store.read(log_name))
     hub_rows = (versions.groupBy(hub_key).agg(F.min(business_key).alias(business_key),
                                               F.min("load_date").alias("load_date"),
                                               F.min("record_source").alias("record_source")))
     store.create(hub_name, hub_rows.schema)
     store.append(hub_name, hub_rows.join(store.read(hub_name).select(hub_key), hub_key, "left_anti"))
-    # Versions carry the end dates derived from the whole feed; reads derive
-    # them again, so versions appended by later loads close earlier ones.
-    store.create(sat_name, versions.schema)
-    stored = store.read(sat_name).select(hub_key, "load_date")
-    store.append(sat_name, versions.join(stored, [hub_key, "load_date"], "left_anti"))
-    return derive_end_dates(store.read(sat_name), hub_key).select(versions.columns)
+    return versions
 
 
 def crm_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CRM customer feed into the customer hub and a full-history satellite."""
     store = fresh_store(spark, "crm-load")
-    versions = customer_versions(read_customer_updates(spark, folder))
-    return load_change_feed(store, versions, "hub_customer", "hub_customer_id", "customer_id", "sat_customer_crm")
+    return load_change_feed(store, read_customer_updates(spark, folder), customer_versions,
+                            "hub_customer", "hub_customer_id", "customer_id", "customer_changes")
 
 
 def catalog_product_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the product catalog feed into the product hub and a full-history satellite."""
     store = fresh_store(spark, "catalog-load")
-    versions = product_versions(read_product_updates(spark, folder))
-    return load_change_feed(store, versions, "hub_product", "hub_product_id", "product_id", "sat_product_pim")
+    return load_change_feed(store, read_product_updates(spark, folder), product_versions,
+                            "hub_product", "hub_product_id", "product_id", "product_changes")
 
 
 def sat_scd2(spark: SparkSession, folder: str) -> DataFrame:

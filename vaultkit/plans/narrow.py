@@ -28,6 +28,10 @@ DEFAULT_LOAD_TIME = "2025-02-01 00:00:00"
 RELOAD_TIME = "2025-03-01 00:00:00"
 DEFAULT_SOURCE = "retail_staging"
 
+# Name of the batch that a store is first loaded with, and the ledger job that keeps each batch's first line number.
+FIRST_BATCH = "first"
+LINE_NUMBERS = "narrow_line_numbers"
+
 QUARANTINE = "quarantine"
 KEYED_STAGING = "keyed_staging"
 
@@ -102,9 +106,9 @@ def keyed_rows(raw: DataFrame, load_time: str, source: str) -> DataFrame:
     return V.with_batch(key_narrow(accepted_narrow(raw)), F.lit(load_time), F.lit(source))
 
 
-def keyed_lines(raw: DataFrame, load_time: str, source: str) -> DataFrame:
-    """Accepted rows numbered once and keyed once, ready for all ten tables."""
-    numbered = number_lines(accepted_narrow(raw))
+def keyed_lines(raw: DataFrame, load_time: str, source: str, after: int = 0) -> DataFrame:
+    """Accepted rows numbered once from ``after`` + 1 and keyed once, ready for all ten tables."""
+    numbered = number_lines(accepted_narrow(raw)).withColumn("row_id", F.col("row_id") + F.lit(after).cast("bigint"))
     return V.with_batch(narrow_line_columns(key_narrow(numbered)), F.lit(load_time), F.lit(source))
 
 
@@ -225,15 +229,30 @@ def sat_order_product(spark: SparkSession, folder: str, load_time: str = DEFAULT
 
 
 # -- the whole load ---------------------------------------------------------------
+def lines_before(store: VaultStore, batch: str) -> int:
+    """The line number after which the lines of ``batch`` are numbered.
+
+    A new batch continues after the last stored line. Its start is recorded
+    before any of its rows, so loading the batch again numbers its lines alike;
+    an interrupted load must be repeated before the next batch.
+    """
+    known = store.ledger(LINE_NUMBERS).where(F.col("batch") == batch).agg(F.min(F.col("step").cast("bigint"))).first()[0]
+    if known is None:
+        known = store.read("link_order_product").agg(F.max("row_id")).first()[0] or 0
+        store.record(LINE_NUMBERS, batch, str(known))
+    return known
+
+
 def load_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_time: str = DEFAULT_LOAD_TIME,
-                source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Load one narrow batch into ``store``: quarantine, then hubs, links, satellites.
+                source: str = DEFAULT_SOURCE, batch: str = FIRST_BATCH) -> DataFrame:
+    """Load the first narrow batch into ``store``: quarantine, then hubs, links, satellites.
 
     Rows are validated once; rejected rows go to quarantine with their
     reasons.  Accepted rows are numbered and keyed once and written as the
     keyed staging table, from which the ten tables are derived (so the feed
     is not re-read or re-hashed per table).  Returns ``table_name, rows``.
     """
+    store.record(LINE_NUMBERS, batch, "0")
     checked = checked_rows(raw)
     quarantine = rejected(checked)
     keyed = V.with_batch(narrow_line_columns(key_narrow(number_lines(accepted(checked)))),
@@ -259,15 +278,17 @@ def vault_load_narrow(spark: SparkSession, folder: str, load_time: str = DEFAULT
 
 
 def reload_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_time: str,
-                  source: str = DEFAULT_SOURCE) -> DataFrame:
+                  source: str = DEFAULT_SOURCE, batch: str = FIRST_BATCH) -> DataFrame:
     """Load a narrow batch incrementally into an existing store.
 
-    Hubs and links gain only unseen keys; satellites gain only rows whose
-    hash diff differs from the key's latest stored version.  Line numbers are
-    assigned again in the same total order, so unchanged lines keep their
-    link keys.  Returns ``table_name, rows_added``.
+    ``batch`` names the rows: a new name adds its lines after the stored ones,
+    a known name loads the same batch again.  Hubs and links gain only unseen
+    keys; satellites gain only rows whose hash diff differs from the key's
+    latest stored version.  A repeated batch is numbered in the same total
+    order, so unchanged lines keep their link keys.  Returns ``table_name,
+    rows_added``.
     """
-    keyed = keyed_lines(raw, load_time, source).checkpoint(eager=True)
+    keyed = keyed_lines(raw, load_time, source, lines_before(store, batch)).checkpoint(eager=True)
     layers = ([h.name for h in NARROW_MODEL.hubs], [lk.name for lk in NARROW_MODEL.links],
               [s.name for s in NARROW_MODEL.satellites])
     for layer in layers:  # hubs, then links, then satellites; a layer loads concurrently

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from vaultkit.functions.measures import typed_measures
 from vaultkit.operators.history import current
 from vaultkit.plans import narrow as N
+from vaultkit.plans.wide import read_vault_table
+from vaultkit.retail import NARROW_MODEL
 from vaultkit.sources.feeds import read_narrow
+from vaultkit.sources.store import VaultStore, fresh_store
 
 Tables = Mapping[str, DataFrame]
 
@@ -92,6 +95,11 @@ def category_orders(details: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("num_orders"))
 
 
+def stored_tables(store: VaultStore) -> Tables:
+    """The tables of a loaded narrow vault, for any view or report of this module."""
+    return {name: read_vault_table(store, name, NARROW_MODEL) for name in NARROW_MODEL.table_names()}
+
+
 def _tables(spark: SparkSession, folder: str, load_time: str, source: str) -> Tables:
     return N.narrow_tables(read_narrow(spark, folder), load_time, source)
 
@@ -130,13 +138,11 @@ def category_sales_from_partials(partials: DataFrame) -> DataFrame:
     an order key with a current order row, so the order joins keep every
     line, and the product satellite stores the smallest spelling of a key.
     """
-    spelling = partials.groupBy("hub_product_id").agg(F.min(F.struct("category", "sub_category")).alias("_s"))
-    totals = partials.groupBy("hub_product_id").agg(
+    products = partials.groupBy("hub_product_id").agg(
+        F.min(F.struct("category", "sub_category")).alias("_s"),
         F.sum("sales").alias("sales"), F.sum("profit").alias("profit"), F.sum("quantity").alias("quantity"))
-    joined = totals.join(spelling, "hub_product_id").select(
-        F.col("_s.category").alias("category"), F.col("_s.sub_category").alias("sub_category"),
-        "sales", "profit", "quantity")
-    return (joined.groupBy("category", "sub_category")
+    spelled = products.select("_s.category", "_s.sub_category", "sales", "profit", "quantity")
+    return (spelled.groupBy("category", "sub_category")
             .agg(F.sum("sales").cast("decimal(25,2)").alias("total_sales"),
                  F.sum("profit").cast("decimal(25,2)").alias("total_profit"),
                  F.sum("quantity").cast("bigint").alias("total_quantity"))
@@ -193,10 +199,16 @@ def vault_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_vault_to_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Line counts and measure totals of accepted staging rows against the loaded vault."""
+    """Load the feed into a fresh vault and compare the order details read from it with the staged rows."""
     raw = read_narrow(spark, folder)
-    staged = N.accepted_narrow(raw).select(*typed_measures())
-    details = line_details(N.narrow_tables(raw))
+    store = fresh_store(spark, "narrow-reconcile")
+    N.load_narrow(spark, raw, store)
+    return reconcile(N.accepted_narrow(raw), order_details(stored_tables(store)))
+
+
+def reconcile(accepted_rows: DataFrame, details: DataFrame) -> DataFrame:
+    """Line counts and measure totals of accepted staging rows against those of the order details view."""
+    staged = accepted_rows.select(*typed_measures())
 
     def totals(df: DataFrame, side: str) -> DataFrame:
         return df.agg(

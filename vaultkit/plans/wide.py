@@ -205,8 +205,8 @@ def feed_columns(model: Model, names: list[str]) -> list[str]:
 
 
 def wide_tables(spark: SparkSession, folder: str, materialize: bool = False,
-                tables: list[str] | None = None) -> WideTables:
-    """The wide tables of the feed in ``folder``.
+                tables: list[str] | None = None, until: str | None = None) -> WideTables:
+    """The wide tables of the feed in ``folder``, or of its extracts up to ``until``.
 
     ``materialize=True`` checkpoints the keyed, de-duplicated feed once, with
     only the columns the named ``tables`` read, for reports that join several
@@ -214,6 +214,8 @@ def wide_tables(spark: SparkSession, folder: str, materialize: bool = False,
     per table.
     """
     raw = read_order_lines(spark, folder)
+    if until is not None:
+        raw = raw.where(F.col("extract_ts") <= F.lit(until).cast("timestamp_ntz"))
     if materialize:
         cols = feed_columns(WIDE_MODEL, tables or WIDE_MODEL.table_names())
         keyed = keyed_feed(raw).select(*cols).checkpoint(eager=True)
@@ -389,8 +391,8 @@ def sales_by_region_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_category_as_of(spark: SparkSession, folder: str, when: str = DEFAULT_AS_OF) -> DataFrame:
-    """Category sales exactly as the vault knew them at ``when``."""
-    t = wide_tables(spark, folder, materialize=True,
+    """Category sales exactly as the vault knew them at ``when``; later extracts are not read."""
+    t = wide_tables(spark, folder, materialize=True, until=when,
                     tables=["sat_order_product_wide", "link_order_product_wide", "sat_product_wide"])
     measures = as_of(t["sat_order_product_wide"], when).select(
         "link_order_product_id", "sales", "profit", "quantity")
@@ -403,8 +405,8 @@ def sales_by_category_as_of(spark: SparkSession, folder: str, when: str = DEFAUL
 
 
 def sat_as_of(spark: SparkSession, folder: str, when: str = DEFAULT_AS_OF) -> DataFrame:
-    """Every customer's address as it was at ``when``."""
-    sat = wide_tables(spark, folder)["sat_customer_location_wide"]
+    """Every customer's address as it was at ``when``; later extracts are not read."""
+    sat = wide_tables(spark, folder, until=when)["sat_customer_location_wide"]
     return as_of(sat, when).select("hub_customer_id", "load_date", "country", "region", "state", "city",
                                    "postal_code")
 

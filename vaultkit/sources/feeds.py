@@ -62,12 +62,17 @@ def read_narrow_csv(spark: SparkSession, path: str, extract_ts: str | None = Non
                     encoding: str = "UTF-8") -> DataFrame:
     """Read a staging CSV export (header row, RFC 4180 quoting) into the staging schema.
 
-    Columns are matched by position against the 13 declared staging columns;
-    the extract time is a parameter because the CSV does not carry one.
+    Columns are matched by their headers, in any order; a missing one is an
+    error. The extract time is a parameter because the CSV does not carry one.
     Values keep their spaces; an empty field reads as NULL.
     """
-    csv_schema = T.StructType([f for f in NARROW_SCHEMA.fields if f.name in NARROW_COLUMNS])
-    df = (spark.read.schema(csv_schema).option("header", True).option("escape", '"')
+    df = (spark.read.option("header", True).option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("encoding", encoding).option("mode", "PERMISSIVE").csv(path))
-    return df.withColumn("extract_ts", F.lit(extract_ts).cast("timestamp_ntz"))
+    headers = {CSV_HEADERS.get(h.strip().lower()): h for h in df.columns}
+    missing = [c for c in NARROW_COLUMNS if c not in headers]
+    if missing:
+        raise ValueError(f"{path} has no header for {', '.join(missing)}")
+    return df.select(
+        *[df[f"`{headers[c]}`"].try_cast(NARROW_SCHEMA[c].dataType).alias(c) for c in NARROW_COLUMNS],
+        F.lit(extract_ts).cast("timestamp_ntz").alias("extract_ts"))

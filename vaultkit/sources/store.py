@@ -236,18 +236,15 @@ class VaultStore:
     # -- ledger -------------------------------------------------------------
     def record(self, job: str, batch: str, step: str) -> None:
         row = [(job, batch, step, _now())]
-        self.spark.createDataFrame(row, _LEDGER_SCHEMA).write.mode("append").parquet(self.path(LEDGER))
+        self.append(LEDGER, self.spark.createDataFrame(row, _LEDGER_SCHEMA))
 
     def record_batches(self, job: str, batches: DataFrame, step: str) -> None:
         """Record many batches at once; ``batches`` has one column ``batch``."""
         rows = batches.select(F.lit(job).alias("job"), F.col("batch").cast("string").alias("batch"),
                               F.lit(step).alias("step"), F.localtimestamp().alias("written_at"))
-        rows.write.mode("append").parquet(self.path(LEDGER))
+        self.append(LEDGER, rows)
 
     def ledger(self, job: str) -> DataFrame:
         if not self.exists(LEDGER):
             return self.spark.createDataFrame([], _LEDGER_SCHEMA)
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.path(LEDGER)).where(F.col("job") == job)
-
-    def done_steps(self, job: str, batch: str) -> set[str]:
-        return {r["step"] for r in self.ledger(job).where(F.col("batch") == batch).select("step").distinct().collect()}
