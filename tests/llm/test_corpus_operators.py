@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultkit.llm import decontaminate, language, licenses, ngram_model, packing, quality, set_join, sharding, toxicity, vector_search
+from vaultkit.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -37,6 +38,10 @@ def texts():
     for i in range(12):
         rows.append(" ".join(base[:i] + ["New%d" % i] + base[i + 1 :]))
     rows += [rows[0], rows[0].upper(), None, "", " \n", "É é ÉCOLE", "one", "one", sentence(rng, 20000), "x" * 5000]
+    drifting = sentence(rng, 120).split()
+    for _ in range(40):  # each links with the next ones, the first not with the last
+        drifting[rng.randrange(120)] = sentence(rng, 1)
+        rows.append(" ".join(drifting))
     return rows
 
 
@@ -91,6 +96,20 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts, empty):
     assert set_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_components_of_paths_stars_and_random_graphs(spark):
+    rng = random.Random(5)
+    edges = [(n, n + 1) for n in range(100, 140)] + [(200, n) for n in range(201, 230)] + [(7, 7)]
+    edges += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)]
+    expected = {n: n for edge in edges if edge[0] != edge[1] for n in edge}
+    for _ in expected:
+        for a, b in edges:
+            if a != b:
+                expected[a] = expected[b] = min(expected[a], expected[b])
+    found = connected_components(spark.createDataFrame(edges + edges[:20], "a long, b long")).collect()
+    assert len(found) == len(expected) and dict(found) == expected
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
 

@@ -14,22 +14,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns a and b, in any direction and with repeats.
     Returns node and component (a component's smallest node points to itself).
     Alternating star steps: every node first hangs its larger neighbours, then
-    its smaller ones, below the smallest it knows, until nothing changes.
+    its smaller ones, below the smallest it knows, until only stars are left.
     """
     pairs = stored(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "component-edges"
     )
-    before = None
     while True:
-        mark = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
-        if mark == before or not mark[0]:
-            break
-        before = mark
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        known = stored(both.groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most")), "component-nodes")
+        # In a star the centre knows larger nodes only, and every other node knows just the centre.
+        if known.where("least < a and least < most").isEmpty():
+            break
+        larger = both.where("b > a").join(known.select("a", F.least("a", "least").alias("m")), "a")
+        larger = larger.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         pairs = stored(smaller.where("a <> b").distinct(), "component-edges")
-    roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    return known.select(F.col("a").alias("node"), F.least("a", "least").alias("component"))

@@ -68,8 +68,8 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
 
     def send(batches):
         for batch in batches:
-            rows = []
             for _, _, texts in text_slices(batch.column(0), COUNT_BYTES):
+                rows = []
                 sets = {_set_key(s)[0]: s for s in shingle_sets(hash_words(texts, SPACED), SHINGLE_WORDS) if len(s)}
                 if not sets:
                     continue
@@ -94,7 +94,6 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
                     counts = np.bincount(own, minlength=len(keys) + 1)
                     held = np.flatnonzero(counts)
                     rows.append((int(at), np.append(keys, 0)[held].tobytes(), counts[held].astype(np.int64).tobytes(), low.tobytes()))
-            if rows:
                 columns = zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(x, type=t) for x, t in columns], names=["part", "sets", "sizes", "low"])
 
@@ -144,14 +143,15 @@ def _sets_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids, found = [], []
             wanted = batch.column(2).to_pylist()
             for start, _, texts in text_slices(batch.column(1)):
+                ids, found = [], []
                 for row, s in enumerate(shingle_sets(hash_words(texts, SPACED), SHINGLE_WORDS), start):
                     if _set_key(s)[0] == wanted[row]:  # a repeated id may bring another text
                         ids.append(row)
                         found.append(s.astype(np.int64))
-            if ids:
+                if not ids:
+                    continue
                 offsets = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids)), sets], names=["id", "shingles"])
@@ -162,13 +162,13 @@ def _sets_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact overlap of pairs (x, y): adds distance (1 - Jaccard) and linked."""
+    """Exact overlap of pairs (x, y, ...): adds distance (1 - Jaccard) and linked."""
     left = sets.select(F.col("id").alias("x"), F.col("shingles").alias("of_x"))
     right = sets.select(F.col("id").alias("y"), F.col("shingles").alias("of_y"))
     both = pairs.join(left, "x").join(right, "y").withColumn("same", F.size(F.array_intersect("of_x", "of_y")))
     union = F.size("of_x") + F.size("of_y") - F.col("same")
     return both.select(
-        "x", "y", (1 - F.col("same") / union).alias("distance"), (F.col("same") * 100 >= union * PERCENT).alias("linked")
+        *pairs.columns, (1 - F.col("same") / union).alias("distance"), (F.col("same") * 100 >= union * PERCENT).alias("linked")
     )
 
 
@@ -197,7 +197,7 @@ def _rarest(sets: DataFrame) -> DataFrame:
 
 
 def _blocked_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs of sets from different components that an index list does not rule out."""
+    """Pairs (x, y) of sets from different components (a, b) that an index list does not rule out."""
     band = F.floor(F.log("n") / -np.log(PERCENT / 100)).cast("int")
     spread = F.pmod(F.xxhash64("id"), F.ceil(F.col("sets") / BLOCK_SETS))
     # A component's sets share blocks of their own, which are never paired with each other.
@@ -222,13 +222,14 @@ def _blocked_pairs(entries: DataFrame) -> DataFrame:
 
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & useful).select(F.explode("x.held").alias("p"), F.col("y.held").alias("q"))
     pairs = pairs.select("p", F.explode(F.filter("q", lambda q: worth_comparing(F.col("p"), q))).alias("q"))
-    return pairs.select(F.col("p.id").alias("x"), F.col("q.id").alias("y")).distinct()
+    return pairs.select(
+        F.col("p.id").alias("x"), F.col("q.id").alias("y"), F.col("p.component").alias("a"), F.col("q.component").alias("b")
+    ).distinct()
 
 
-def _mixed_lists(entries: DataFrame, links: DataFrame) -> DataFrame:
+def _mixed_lists(entries: DataFrame, parts: DataFrame) -> DataFrame:
     """Entries with their component, of those lists whose sets are not all in one."""
-    parts = connected_components(links).withColumnRenamed("node", "id")
-    placed = entries.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = entries.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m <> n")
     return stored(placed.join(mixed.select("shingle"), "shingle", "left_semi"), "index-entries")
 
@@ -250,18 +251,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(_sets_of(docs, chosen.where("id is not null")), "shingle-sets")
     entries = stored(_rarest(sets), "rarest-shingles")
 
-    def linked(found: DataFrame) -> DataFrame:
-        return found.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
-
     first = entries.where("id <> leader").select(F.col("id").alias("x"), F.col("leader").alias("y")).distinct()
     led = stored(_links(first, sets), "links-to-leaders")
-    links = linked(led)
+    parts = connected_components(led.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b")))
     known = led.select(F.col("x").alias("id"), F.col("y").alias("leader"), "distance")
-    rest = _mixed_lists(entries.join(known, ["id", "leader"], "left").where("id <> leader"), links)
-    groups = connected_components(links.unionByName(linked(_links(_blocked_pairs(rest), sets))))
-
-    named = classes.join(groups, F.col("id") == F.col("node"), "left").where("copies > 1 or component is not null")
-    named = named.select("a", "b", F.coalesce("component", "id").alias("group_id"))
+    rest = _mixed_lists(entries.join(known, ["id", "leader"], "left").where("id <> leader"), parts)
+    # What remains can only connect whole components, so these are the nodes of the second graph.
+    bridges = connected_components(_links(_blocked_pairs(rest), sets).where("linked").select("a", "b"))
+    bridges = bridges.select(F.col("node").alias("part"), F.col("component").alias("whole"))
+
+    named = classes.join(parts, F.col("id") == F.col("node"), "left").withColumn("part_id", F.coalesce("component", "id"))
+    named = named.join(bridges, F.col("part_id") == F.col("part"), "left")
+    named = named.where("copies > 1 or component is not null or whole is not null").select(
+        "a", "b", F.coalesce("whole", "part_id").alias("group_id")
+    )
     return profiles.join(named, ["a", "b"], "left").select(
         "doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id")
     )
