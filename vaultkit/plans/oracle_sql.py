@@ -506,13 +506,45 @@ WHERE f.n >= 2
 SHIP_DELAY_BY_MODE = _LATEST + """
 SELECT upper(trim(ship_mode, ' ')) AS ship_mode, CAST(count(*) AS BIGINT) AS lines,
   CAST(avg(date_diff('day', order_date, ship_date)) AS DECIMAL(10,2)) AS avg_days,
-  CAST(max(date_diff('day', order_date, ship_date)) AS INTEGER) AS max_days,
-  CAST(count(*) FILTER (WHERE ship_date < order_date) AS BIGINT) AS negative_delays
+  CAST(max(date_diff('day', order_date, ship_date)) AS INTEGER) AS max_days
 FROM cur WHERE ship_date IS NOT NULL
 GROUP BY 1
 """
 
 
+CUSTOMER_COHORT_RETENTION = _LATEST + """
+, months AS (SELECT customer_id, date_trunc('month', order_date) AS month, t_sales,
+    min(date_trunc('month', order_date)) OVER (PARTITION BY customer_id) AS first
+  FROM cur WHERE order_date IS NOT NULL),
+sizes AS (SELECT first, count(DISTINCT customer_id) AS size FROM months GROUP BY first)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_since,
+  count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / any_value(size)::DOUBLE AS retention,
+  CAST(sum(t_sales) AS DECIMAL(25,2)) AS total_sales
+FROM months JOIN sizes USING (first) GROUP BY first, month
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = _LATEST + """
+, sold AS (SELECT product_id, count(DISTINCT order_id) AS orders FROM cur GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(DISTINCT a.order_id) AS together
+  FROM cur a JOIN cur b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, together AS orders_together,
+  together::DOUBLE * (SELECT count(DISTINCT order_id) FROM cur) / (a.orders * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b
+"""
+
+CUSTOMER_DIMENSION_HISTORY = f"""
+WITH who AS ({SAT_CUSTOMER_WIDE}), place AS ({SAT_CUSTOMER_LOCATION_WIDE}), hub AS ({HUB_CUSTOMER_WIDE}),
+starts AS (SELECT hub_customer_id, load_date AS t FROM who UNION SELECT hub_customer_id, load_date FROM place)
+SELECT s.hub_customer_id, hub.customer_id, s.t AS valid_from,
+  lead(s.t) OVER (PARTITION BY s.hub_customer_id ORDER BY s.t) AS valid_to,
+  who.customer_name, who.segment, place.country, place.region, place.state, place.city, place.postal_code
+FROM starts s JOIN hub USING (hub_customer_id)
+LEFT JOIN who ON who.hub_customer_id = s.hub_customer_id AND who.load_date <= s.t
+  AND (who.load_end_date IS NULL OR s.t < who.load_end_date)
+LEFT JOIN place ON place.hub_customer_id = s.hub_customer_id AND place.load_date <= s.t
+  AND (place.load_end_date IS NULL OR s.t < place.load_end_date)
+"""
+
 _AS_OF = "TIMESTAMP '2024-07-01 00:00:00'"
 
 
@@ -782,6 +814,9 @@ def oracle_queries() -> dict[str, str]:
         "stage_wide": STAGE_WIDE,
         "customer_moves_report": CUSTOMER_MOVES_REPORT,
         "ship_delay_by_mode": SHIP_DELAY_BY_MODE,
+        "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+        "customer_dimension_history": CUSTOMER_DIMENSION_HISTORY,
         "sat_as_of": SAT_AS_OF,
         "line_corrections_report": LINE_CORRECTIONS_REPORT,
         "sales_by_category_as_of": SALES_BY_CATEGORY_AS_OF,

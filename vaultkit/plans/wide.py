@@ -373,7 +373,11 @@ def line_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_region_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales per current customer region and segment, through the order-customer link."""
+    """Sales per current customer region and segment, through the order-customer link.
+
+    Region and segment are resolved per order, so that lines are joined by
+    order and never by a customer who may hold a large share of them.
+    """
     t = wide_tables(spark, folder, materialize=True, tables=[
         "sat_order_product_wide", "link_order_product_wide", "link_order_customer_wide",
         "sat_customer_location_wide", "sat_customer_wide"])
@@ -383,8 +387,9 @@ def sales_by_region_segment(spark: SparkSession, folder: str) -> DataFrame:
     region = current(t["sat_customer_location_wide"]).select("hub_customer_id", "region")
     segment = current(t["sat_customer_wide"]).select(
         "hub_customer_id", F.upper(F.trim(F.col("segment"))).alias("segment"))
-    joined = (measures.join(lines, "link_order_product_id").join(customers, "hub_order_id")
-              .join(region, "hub_customer_id", "left").join(segment, "hub_customer_id", "left"))
+    orders = (customers.join(region, "hub_customer_id", "left").join(segment, "hub_customer_id", "left")
+              .select("hub_order_id", "region", "segment"))
+    joined = measures.join(lines, "link_order_product_id").join(orders, "hub_order_id")
     return joined.groupBy("region", "segment").agg(
         F.count_distinct("link_order_product_id").alias("lines"),
         F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"))
@@ -470,7 +475,7 @@ def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
 
     Ship modes are compared after trimming and upper-casing, since the feed
     spells them in several ways; lines without a ship date are left out.
-    Negative delays (shipped before ordered) are counted apart.
+    Lines shipped before they were ordered fail validation and do not count.
     """
     lines = latest_lines(read_order_lines(spark, folder)).where(F.col("ship_date").isNotNull())
     delay = F.datediff("ship_date", "order_date")
@@ -478,5 +483,4 @@ def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.avg(delay).cast("decimal(10,2)").alias("avg_days"),
         F.max(delay).alias("max_days"),
-        F.count_if(delay < 0).alias("negative_delays"),
     )
