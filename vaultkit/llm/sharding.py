@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vaultkit.llm.tables import stored, table
 
 SHARDS = 16
-#: Sampled keys per range; the sample is bounded by this times the number of ranges.
+#: Sampled keys per range, on average; the sample has this times the number of ranges, however many rows there are.
 DRAWS_PER_RANGE = 32
 
 
@@ -31,7 +31,8 @@ def text_key() -> Column:
 def _splitters(rows: DataFrame, ranges: int) -> np.ndarray:
     """Quantile boundaries of a sample in which a record's chance follows its size."""
     draw = (F.xxhash64("key", F.lit("draw")).bitwiseAND(F.lit((1 << 53) - 1)) + 1) / float(1 << 53)
-    drawn = rows.select("key", (-F.log(draw) / F.col("size")).alias("wait")).orderBy("wait").limit(ranges * DRAWS_PER_RANGE)
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    drawn = rows.where(-F.log(draw) / F.col("size") * total < ranges * DRAWS_PER_RANGE)
     keys = np.sort(np.array([r[0] for r in drawn.select("key").collect()], dtype=np.int64))
     return np.unique(keys[np.linspace(0, len(keys), ranges, endpoint=False).astype(int)[1:]]) if len(keys) else keys
 
@@ -44,6 +45,7 @@ def shard_by_size(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     row order of their id column ``doc_id``; an empty input gives an empty result.
     """
     spark = rows.sparkSession
+    rows = stored(rows, "sized-records")  # the texts behind them are read once
     ranges = max(8 * shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     bounds = _splitters(rows, ranges)
 
