@@ -137,7 +137,8 @@ def test_scd2_end_dates_match_the_loader(spark, data_dir):
 def test_change_detection_equals_the_versions_a_rebuild_dates_at_the_extract(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     raw = read_order_lines(spark, folder)
-    e = incremental.latest_extract(raw)
+    # The extract with the most rows: unlike the newest one, it is sure to bring new keys.
+    e = str(raw.groupBy("extract_ts").count().orderBy(F.desc("count"), "extract_ts").first()[0])
     at = F.lit(e).cast("timestamp_ntz")
     detected = incremental.sat_change_detect(spark, folder, e)
     upto = wide.WideTables(wide.keyed_feed(raw.where(F.col("extract_ts") <= at)))
@@ -146,6 +147,7 @@ def test_change_detection_equals_the_versions_a_rebuild_dates_at_the_extract(spa
     keys = incremental.hub_link_incremental(spark, folder, e)
     new_hubs = upto["hub_order_wide"].where(F.col("load_date") == at)
     got = keys.where(F.col("table_name") == "hub_order_wide").select("hash_key", "business_key", "record_source")
+    assert got.count() > 0
     assert rows_of_spark(got) == rows_of_spark(new_hubs.select("hub_order_id", "order_id", "record_source"))
     new_links = upto["link_order_customer_wide"].where(F.col("load_date") == at)
     got_links = keys.where(F.col("table_name") == "link_order_customer_wide").select("hash_key")

@@ -653,7 +653,7 @@ ORDER BY hub_customer_id, bk_customer NULLS FIRST LIMIT 5
 """
 
 HUB_LINK_INCREMENTAL = WIDE_KEYED + f"""
-, e AS (SELECT extract_ts FROM order_lines GROUP BY extract_ts ORDER BY count(*) DESC, extract_ts DESC LIMIT 1),
+, e AS (SELECT max(extract_ts) AS extract_ts FROM order_lines),
 batch AS (SELECT *, {_hc('hub_order_id', 'hub_customer_id')} AS lk FROM w
           WHERE extract_ts = (SELECT extract_ts FROM e)),
 before AS (SELECT *, {_hc('hub_order_id', 'hub_customer_id')} AS lk FROM w
