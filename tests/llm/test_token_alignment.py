@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from vaultkit.llm import token_alignment
@@ -76,7 +77,8 @@ def folder():
     return os.environ["TOKENIZER_DIR"]
 
 
-def test_alignment_equals_comparing_all_ranges(spark, folder, tmp_path):
+def test_alignment_equals_comparing_all_ranges(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_alignment, "RUN_LINKS", 40)
     rows = [(i, t, "other") for i, t in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id long, text string, n_a string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     got = sorted(tuple(r) for r in token_alignment.document_alignments(spark, str(tmp_path), folder).collect())
@@ -85,13 +87,11 @@ def test_alignment_equals_comparing_all_ranges(spark, folder, tmp_path):
 
 
 def test_groups_and_links_of_known_ends():
-    import numpy as np
-
-    ends_a, ends_b = [2, 5, 6, 9], [3, 6, 7, 9]
+    ends_a, ends_b = np.array([2, 5, 6, 9]), np.array([3, 6, 7, 9])
     cuts = token_alignment.common_cuts(ends_a, ends_b)
-    assert cuts == ([3, 4], [2, 4])
-    assert token_alignment.groups_text(list("1234"), list("5678"), *cuts) == "1,2,3|5,6;4|7,8"
-    a, b = token_alignment.expand_links(np.array(ends_a), np.array(ends_b), *cuts)
+    assert [list(c) for c in cuts] == [[3, 4], [2, 4]]
+    assert token_alignment.groups_text(np.array([1, 2, 3, 4]), np.array([5, 6, 7, 8]), *cuts, (5, 9)) == "1,2,3|5,6;4|7,8"
+    a, b = token_alignment.expand_links(ends_a, ends_b, *cuts)
     assert list(zip(a, b)) == [(0, 0), (1, 0), (1, 1), (2, 1), (3, 2), (3, 3)]
 
 

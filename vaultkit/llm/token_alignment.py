@@ -10,7 +10,7 @@ over the whole corpus then tell how usual each link is.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
@@ -28,8 +28,8 @@ from vaultkit.llm.words import text_slices
 from vaultkit.sources.store import work_root
 
 PIECES = "piece_bpe_32k.model"
-#: Links whose id pairs are counted together before anything is shuffled, and id pairs per stored range.
-COUNT_LINKS = 8_000_000
+#: Links whose id pairs are looked at together, and id pairs per stored range; both bound the memory of a task.
+RUN_LINKS = 1_000_000
 RANGE_PAIRS = 2_000_000
 #: Text encoded between two results, which bounds what a task holds.
 _TEXT_BYTES = 1_000_000
@@ -37,16 +37,15 @@ _TEXT_BYTES = 1_000_000
 
 @dataclass
 class Vocabulary:
-    """Bytes of every token id, their lengths, and the ids as decimal text."""
+    """Bytes of every token id and their lengths; ``encode`` gives the id array of each text."""
 
-    encode: object
+    encode: Callable[[list[str]], list[np.ndarray]]
     tokens: list[bytes]
     lengths: np.ndarray
-    names: list[str]
 
 
 def _vocabulary(encode, tokens: list[bytes]) -> Vocabulary:
-    return Vocabulary(encode, tokens, np.array([len(t) for t in tokens]), [str(i) for i in range(len(tokens))])
+    return Vocabulary(encode, tokens, np.array([len(t) for t in tokens]))
 
 
 @lru_cache(2)
@@ -54,7 +53,7 @@ def byte_level(rank_file: str) -> Vocabulary:
     """Byte-level vocabulary; a text is encoded with a space before it, special tokens in it as plain text."""
     encoding = load_encoding(rank_file)
     ranks = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
-    return _vocabulary(lambda texts: [encoding.encode_ordinary(" " + text) for text in texts], ranks)
+    return _vocabulary(lambda texts: [encoding.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64) for text in texts], ranks)
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -71,28 +70,40 @@ def sentence_pieces(model_file: str) -> Vocabulary:
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = [piece_bytes(model.id_to_piece(i)) for i in range(model.get_piece_size())]
-    return _vocabulary(lambda texts: model.encode(texts, num_threads=1), pieces)
+    return _vocabulary(lambda texts: [np.array(ids, np.int64) for ids in model.encode(texts, num_threads=1)], pieces)
 
 
-def common_cuts(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
-    """Where groups end in either list, as numbers of tokens, from the tokens' end offsets."""
-    at_a = dict(zip(ends_a, range(1, len(ends_a) + 1), strict=True))
-    at_b = dict(zip(ends_b, range(1, len(ends_b) + 1), strict=True))
+def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where groups end in either list, as numbers of tokens, from the tokens' end offsets.
+
+    Two texts of the same length share at least their last end.
+    """
+    at_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1), strict=True))
+    at_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1), strict=True))
     common = sorted(at_a.keys() & at_b.keys())
-    return [at_a[end] for end in common], [at_b[end] for end in common]
+    return np.fromiter(map(at_a.__getitem__, common), np.int64, len(common)), np.fromiter(map(at_b.__getitem__, common), np.int64, len(common))
+
+
+@lru_cache(2)
+def _endings(sizes: tuple[int, int]) -> list[str]:
+    """All ids as decimal text with what follows them: those of a before a comma, before a bar, then those of b."""
+    return [f"{i}{end}" for size, ends in zip(sizes, (",|", ",;"), strict=True) for end in ends for i in range(size)]
 
 
-def groups_text(names_a: list[str], names_b: list[str], cuts_a: list[int], cuts_b: list[int]) -> str:
-    """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    parts, i, j = [], 0, 0
-    for m, n in zip(cuts_a, cuts_b, strict=True):
-        left = names_a[i] if m == i + 1 else ",".join(names_a[i:m])
-        parts.append(left + "|" + (names_b[j] if n == j + 1 else ",".join(names_b[j:n])))
-        i, j = m, n
-    return ";".join(parts)
+def groups_text(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, sizes: tuple[int, int]) -> str:
+    """The groups as text, ``a1,a2|b1;a3|b2,b3``, for vocabularies of ``sizes`` ids."""
+    words = np.empty(len(a) + len(b), np.int64)
+    # A token stands behind all tokens of earlier groups; one of b also behind its own group's of a.
+    last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    last_a[cuts_a - 1], last_b[cuts_b - 1] = sizes[0], sizes[1]
+    before = np.concatenate([[0], cuts_b[:-1]])
+    words[np.arange(len(a)) + np.repeat(before, np.diff(cuts_a, prepend=0))] = a + last_a
+    words[np.arange(len(b)) + np.repeat(cuts_a, np.diff(cuts_b, prepend=0))] = b + last_b + 2 * sizes[0]
+    names = _endings(sizes)
+    return "".join([names[i] for i in words.tolist()])[:-1]
 
 
-def expand_links(ends_a: np.ndarray, ends_b: np.ndarray, cuts_a: list[int], cuts_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def expand_links(ends_a: np.ndarray, ends_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All overlapping pairs of tokens, as places in both lists, in text order.
 
     A group of m and n tokens has m + n - 1 links: one where the group ends, and
@@ -100,7 +111,7 @@ def expand_links(ends_a: np.ndarray, ends_b: np.ndarray, cuts_a: list[int], cuts
     are therefore put in order with the groups' own ends counted once.
     """
     inside = np.ones(len(ends_b), bool)
-    inside[np.array(cuts_b, np.int64) - 1] = False
+    inside[cuts_b - 1] = False
     ends = np.sort(np.concatenate([ends_a, ends_b[inside]]), kind="stable")
     return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
@@ -110,19 +121,18 @@ _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string
 
 def _align(texts: list[str | None], a: Vocabulary, b: Vocabulary) -> Iterator[tuple]:
     """n_a, n_b, n_groups, groups_sha256 and the ids of all links, for each text."""
-    none = np.zeros(0, np.int32)
+    none, sizes = np.zeros(0, np.int64), (len(a.tokens), len(b.tokens))
     plain = [text or "" for text in texts]
-    for text, left, right in zip(plain, a.encode(plain), b.encode(plain), strict=True):
-        whole = b" " + text.encode()
-        if not text or b"".join([a.tokens[i] for i in left]) != whole or b"".join([b.tokens[i] for i in right]) != whole:
+    for text, ids_a, ids_b in zip(plain, a.encode(plain), b.encode(plain), strict=True):
+        # Byte-level tokens always spell their text; pieces may not.
+        if not text or b"".join([b.tokens[i] for i in ids_b.tolist()]) != b" " + text.encode():
             yield 0, 0, 0, "", none, none
             continue
-        ids_a, ids_b = np.array(left, np.int32), np.array(right, np.int32)
         ends_a, ends_b = np.cumsum(a.lengths[ids_a]), np.cumsum(b.lengths[ids_b])
-        cuts_a, cuts_b = common_cuts(ends_a.tolist(), ends_b.tolist())
-        groups = groups_text([a.names[i] for i in left], [b.names[i] for i in right], cuts_a, cuts_b)
-        at_a, at_b = expand_links(ends_a, ends_b, cuts_a, cuts_b)
-        yield len(left), len(right), len(cuts_a), sha256(groups.encode()).hexdigest(), ids_a[at_a], ids_b[at_b]
+        cuts = common_cuts(ends_a, ends_b)
+        groups = groups_text(ids_a, ids_b, *cuts, sizes)
+        at_a, at_b = expand_links(ends_a, ends_b, *cuts)
+        yield len(ids_a), len(ids_b), len(cuts[0]), sha256(groups.encode()).hexdigest(), ids_a[at_a], ids_b[at_b]
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -150,28 +160,29 @@ def aligned_texts(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _ALIGNED)
 
 
-def _pairs(batch: pa.RecordBatch, at: int) -> np.ndarray:
-    """The linked ids of columns ``at`` and ``at`` + 1 as one number each, ordered by the second id."""
-    a, b = (batch.column(i).flatten().to_numpy() for i in (at, at + 1))
-    return b.astype(np.int64) << 32 | a
+def _link_runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with about ``RUN_LINKS`` links at a time, their numbers of links, and all links.
+
+    The last two columns hold the linked ids. A link is one number, ordered by the second id.
+    """
+    ends = np.cumsum(batch.column(batch.num_columns - 1).value_lengths().to_numpy())
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + RUN_LINKS)))
+        rows = batch.slice(start, end - start)
+        a, b = (rows.column(i).flatten().to_numpy() for i in (rows.num_columns - 2, rows.num_columns - 1))
+        yield rows, np.diff(ends[start:end], prepend=ends[start - 1] if start else 0), b.astype(np.int64) << 32 | a
+        start = end
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """b, a and how many links of the corpus join these ids (n)."""
+    """Each linked pair of ids and how many links of the corpus hold it (n)."""
 
     def count(batches):
-        held: list[np.ndarray] = []
         for batch in batches:
-            held.append(_pairs(batch, 0))
-            if sum(map(len, held)) >= COUNT_LINKS:
-                yield total(held)
-                held = []
-        if held:
-            yield total(held)
-
-    def total(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+            for _, _, links in _link_runs(batch):
+                pairs, n = np.unique(links, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
     return aligned.select("link_a", "link_b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
@@ -228,14 +239,12 @@ def rated_alignments(aligned: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            lengths = batch.column(len(fixed)).value_lengths().to_numpy()
-            n, best = counts(_pairs(batch, len(fixed)))
-            ends = np.cumsum(lengths)
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[np.concatenate([[0], ends])]) for x in (best.astype(np.int64), n)]
-            columns = [*batch.columns[: len(fixed)], pa.array(lengths.astype(np.int64)), *map(pa.array, sums)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*fixed, "n_links", "n_best", "count_sum"])
+            for rows, lengths, links in _link_runs(batch):
+                n, best = counts(links)
+                ends = np.concatenate([[0], np.cumsum(lengths)])
+                sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[ends]) for x in (best, n)]
+                columns = [*rows.columns[: len(fixed)], pa.array(lengths), *map(pa.array, sums)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*fixed, "n_links", "n_best", "count_sum"])
 
     kinds = ", ".join(f"{c} {aligned.schema[c].dataType.simpleString()}" for c in fixed)
     return aligned.select(*fixed, "link_a", "link_b").mapInArrow(run, f"{kinds}, n_links long, n_best long, count_sum long")
