@@ -90,7 +90,7 @@ def test_groups_and_links_of_known_ends():
     ends_a, ends_b = np.array([2, 5, 6, 9]), np.array([3, 6, 7, 9])
     cuts = token_alignment.common_cuts(ends_a, ends_b)
     assert [list(c) for c in cuts] == [[3, 4], [2, 4]]
-    assert token_alignment.groups_text(np.array([1, 2, 3, 4]), np.array([5, 6, 7, 8]), *cuts, (5, 9)) == "1,2,3|5,6;4|7,8"
+    assert token_alignment.groups_text(np.array([1, 2, 3, 4]), np.array([5, 6, 7, 8]), *cuts, (5, 9), token_alignment.endings((5, 9))) == "1,2,3|5,6;4|7,8"
     a, b = token_alignment.expand_links(ends_a, ends_b, *cuts)
     assert list(zip(a, b)) == [(0, 0), (1, 0), (1, 1), (2, 1), (3, 2), (3, 3)]
 

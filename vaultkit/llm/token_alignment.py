@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -48,7 +47,6 @@ def _vocabulary(encode, tokens: list[bytes]) -> Vocabulary:
     return Vocabulary(encode, tokens, np.array([len(t) for t in tokens]))
 
 
-@lru_cache(2)
 def byte_level(rank_file: str) -> Vocabulary:
     """Byte-level vocabulary; a text is encoded with a space before it, special tokens in it as plain text."""
     encoding = load_encoding(rank_file)
@@ -63,7 +61,6 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-@lru_cache(2)
 def sentence_pieces(model_file: str) -> Vocabulary:
     """Vocabulary of a piece model, which puts the space before a text by itself."""
     import sentencepiece
@@ -84,14 +81,13 @@ def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.
     return np.fromiter(map(at_a.__getitem__, common), np.int64, len(common)), np.fromiter(map(at_b.__getitem__, common), np.int64, len(common))
 
 
-@lru_cache(2)
-def _endings(sizes: tuple[int, int]) -> list[str]:
+def endings(sizes: tuple[int, int]) -> list[str]:
     """All ids as decimal text with what follows them: those of a before a comma, before a bar, then those of b."""
     return [f"{i}{end}" for size, ends in zip(sizes, (",|", ",;"), strict=True) for end in ends for i in range(size)]
 
 
-def groups_text(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, sizes: tuple[int, int]) -> str:
-    """The groups as text, ``a1,a2|b1;a3|b2,b3``, for vocabularies of ``sizes`` ids."""
+def groups_text(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, sizes: tuple[int, int], names: list[str]) -> str:
+    """The groups as text, ``a1,a2|b1;a3|b2,b3``, with the ``endings`` of vocabularies of ``sizes`` ids."""
     words = np.empty(len(a) + len(b), np.int64)
     # A token stands behind all tokens of earlier groups; one of b also behind its own group's of a.
     last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
@@ -99,7 +95,6 @@ def groups_text(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.nda
     before = np.concatenate([[0], cuts_b[:-1]])
     words[np.arange(len(a)) + np.repeat(before, np.diff(cuts_a, prepend=0))] = a + last_a
     words[np.arange(len(b)) + np.repeat(cuts_a, np.diff(cuts_b, prepend=0))] = b + last_b + 2 * sizes[0]
-    names = _endings(sizes)
     return "".join([names[i] for i in words.tolist()])[:-1]
 
 
@@ -116,33 +111,33 @@ def expand_links(ends_a: np.ndarray, ends_b: np.ndarray, cuts_a: np.ndarray, cut
     return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
 
-_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, link_a array<int>, link_b array<int>"
+_COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "link_a", "link_b"]
+_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_links long, link_a binary, link_b binary"
 
 
-def _align(texts: list[str | None], a: Vocabulary, b: Vocabulary) -> Iterator[tuple]:
-    """n_a, n_b, n_groups, groups_sha256 and the ids of all links, for each text."""
-    none, sizes = np.zeros(0, np.int64), (len(a.tokens), len(b.tokens))
+def align(texts: list[str | None], a: Vocabulary, b: Vocabulary, names: list[str]) -> Iterator[tuple]:
+    """n_a, n_b, n_groups, groups_sha256, n_links and the packed ids of all links, for each text."""
+    sizes = (len(a.tokens), len(b.tokens))
+    kind = "<u2" if max(sizes) <= 1 << 16 else "<u4"
     plain = [text or "" for text in texts]
     for text, ids_a, ids_b in zip(plain, a.encode(plain), b.encode(plain), strict=True):
         # Byte-level tokens always spell their text; pieces may not.
         if not text or b"".join([b.tokens[i] for i in ids_b.tolist()]) != b" " + text.encode():
-            yield 0, 0, 0, "", none, none
+            yield 0, 0, 0, "", 0, b"", b""
             continue
         ends_a, ends_b = np.cumsum(a.lengths[ids_a]), np.cumsum(b.lengths[ids_b])
         cuts = common_cuts(ends_a, ends_b)
-        groups = groups_text(ids_a, ids_b, *cuts, sizes)
+        groups = groups_text(ids_a, ids_b, *cuts, sizes, names)
         at_a, at_b = expand_links(ends_a, ends_b, *cuts)
-        yield len(ids_a), len(ids_b), len(cuts[0]), sha256(groups.encode()).hexdigest(), ids_a[at_a], ids_b[at_b]
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    bounds = np.cumsum([0, *map(len, arrays)])
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(arrays), pa.int32()))
+        links = (ids.astype(kind)[at].tobytes() for ids, at in ((ids_a, at_a), (ids_b, at_b)))
+        yield len(ids_a), len(ids_b), len(cuts[0]), sha256(groups.encode()).hexdigest(), len(at_a), *links
 
 
 def aligned_texts(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
     """Per document: tokens on either side, groups, their digest, and the ids of all links in text order.
 
+    ``link_a`` and ``link_b`` hold one little-endian number per link, of two bytes
+    each if both vocabularies allow it and of four otherwise.
     Texts that are null or empty, and texts whose pieces do not spell the text
     itself (some models rewrite rare characters), have no tokens and no links.
     Repeated rows are aligned each on its own; other columns are ignored.
@@ -150,12 +145,12 @@ def aligned_texts(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame
 
     def run(batches):
         a, b = byte_level(rank_file), sentence_pieces(model_file)
+        names = endings((len(a.tokens), len(b.tokens)))
         for batch in batches:
             for start, end, _ in text_slices(batch.column(1), _TEXT_BYTES):
                 some = batch.slice(start, end - start)
-                n_a, n_b, n_groups, digest, link_a, link_b = zip(*_align(some.column(1).to_pylist(), a, b), strict=True)
-                columns = [some.column(0), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)), pa.array(digest), _lists(link_a), _lists(link_b)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b"])
+                columns = zip(*align(some.column(1).to_pylist(), a, b, names), strict=True)
+                yield pa.RecordBatch.from_arrays([some.column(0), *map(pa.array, columns)], names=_COLUMNS)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _ALIGNED)
 
@@ -163,18 +158,27 @@ def aligned_texts(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame
 def _link_runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows with about ``RUN_LINKS`` links at a time, their numbers of links, and all links.
 
-    The last two columns hold the linked ids. A link is one number, ordered by the second id.
+    The last three columns are n_links, link_a and link_b. A link is one number, ordered by the second id.
     """
-    ends = np.cumsum(batch.column(batch.num_columns - 1).value_lengths().to_numpy())
-    start = 0
+    lengths = batch.column(batch.num_columns - 3).to_numpy()
+    ends, start = np.cumsum(lengths), 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + RUN_LINKS)))
         rows = batch.slice(start, end - start)
-        a, b = (rows.column(i).flatten().to_numpy() for i in (rows.num_columns - 2, rows.num_columns - 1))
-        yield rows, np.diff(ends[start:end], prepend=ends[start - 1] if start else 0), b.astype(np.int64) << 32 | a
+        a, b = (_unpacked(rows.column(i), int(lengths[start:end].sum())) for i in (rows.num_columns - 2, rows.num_columns - 1))
+        yield rows, lengths[start:end], b.astype(np.int64) << 32 | a
         start = end
 
 
+def _unpacked(column: pa.Array, links: int) -> np.ndarray:
+    """The numbers in all values of a binary column."""
+    if not links:
+        return np.zeros(0, np.int64)
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(f"<u{(bounds[-1] - bounds[0]) // links}")
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """Each linked pair of ids and how many links of the corpus hold it (n)."""
 
@@ -184,7 +188,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
                 pairs, n = np.unique(links, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
-    return aligned.select("link_a", "link_b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return aligned.select("n_links", "link_a", "link_b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 class LinkCounts:
@@ -235,7 +239,7 @@ def rated_alignments(aligned: DataFrame) -> DataFrame:
     (ties included), count_sum adds the corpus-wide counts of all links.
     """
     counts = link_counts(aligned)
-    fixed = [c for c in aligned.columns if not c.startswith("link_")]
+    fixed = [c for c in aligned.columns if "link" not in c]
 
     def run(batches):
         for batch in batches:
@@ -247,7 +251,7 @@ def rated_alignments(aligned: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=[*fixed, "n_links", "n_best", "count_sum"])
 
     kinds = ", ".join(f"{c} {aligned.schema[c].dataType.simpleString()}" for c in fixed)
-    return aligned.select(*fixed, "link_a", "link_b").mapInArrow(run, f"{kinds}, n_links long, n_best long, count_sum long")
+    return aligned.select(*fixed, "n_links", "link_a", "link_b").mapInArrow(run, f"{kinds}, n_links long, n_best long, count_sum long")
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
