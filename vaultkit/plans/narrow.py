@@ -20,7 +20,7 @@ from vaultkit.functions.validation import accepted, rejected, with_reasons
 from vaultkit.operators import vault as V
 from vaultkit.operators.rownum import assign_row_ids
 from vaultkit.retail import NARROW_COLUMNS, NARROW_MODEL, NARROW_RULES, key_narrow, narrow_line_columns
-from vaultkit.sources.feeds import read_narrow
+from vaultkit.sources.feeds import read_narrow, read_narrow_csv
 from vaultkit.sources.store import CATALOG, VaultStore, fresh_store
 
 # Default load time and record source of a narrow load.
@@ -277,6 +277,20 @@ def vault_load_narrow(spark: SparkSession, folder: str, load_time: str = DEFAULT
     return load_narrow(spark, read_narrow(spark, folder), store, load_time, source)
 
 
+def load_csv_export(spark: SparkSession, path: str, store: VaultStore, load_time: str = DEFAULT_LOAD_TIME,
+                    source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Stage a CSV export of the narrow feed and load it as the first batch; returns the staged rows.
+
+    An export that lacks a column is refused before anything is written.
+    """
+    export = read_narrow_csv(spark, path, extract_ts=load_time)
+    store.create("staging", export.schema)
+    store.append("staging", export)
+    staged = store.read("staging")
+    load_narrow(spark, staged, store, load_time, source)
+    return staged.select(*NARROW_COLUMNS)
+
+
 def reload_narrow(spark: SparkSession, raw: DataFrame, store: VaultStore, load_time: str,
                   source: str = DEFAULT_SOURCE, batch: str = FIRST_BATCH) -> DataFrame:
     """Load a narrow batch incrementally into an existing store.

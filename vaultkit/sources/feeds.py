@@ -22,6 +22,7 @@ from vaultkit.retail import (
     PRODUCT_UPDATES_SCHEMA,
     WIDE_SCHEMA,
 )
+from vaultkit.sources.csv_records import csv_fields, csv_records
 
 
 def table_path(folder: str, name: str) -> str:
@@ -60,19 +61,18 @@ CSV_HEADERS = {
 
 def read_narrow_csv(spark: SparkSession, path: str, extract_ts: str | None = None,
                     encoding: str = "UTF-8") -> DataFrame:
-    """Read a staging CSV export (header row, RFC 4180 quoting) into the staging schema.
+    """Read a staging CSV export (heading line, RFC 4180 quoting) into the staging schema.
 
-    Columns are matched by their headers, in any order; a missing one is an
-    error. The extract time is a parameter because the CSV does not carry one.
-    Values keep their spaces; an empty field reads as NULL.
+    Columns are matched by their headings, in any order and case; a missing one is
+    an error. The extract time is a parameter because the CSV does not carry one.
+    Values stay exact, line breaks and outer spaces included; an empty field reads
+    as NULL.
     """
-    df = (spark.read.option("header", True).option("escape", '"')
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("encoding", encoding).option("mode", "PERMISSIVE").csv(path))
-    headers = {CSV_HEADERS.get(h.strip().lower()): h for h in df.columns}
-    missing = [c for c in NARROW_COLUMNS if c not in headers]
+    headings, records = csv_records(spark, path, encoding)
+    places = {CSV_HEADERS.get(h.strip().lower()): i for i, h in enumerate(headings)}
+    missing = [c for c in NARROW_COLUMNS if c not in places]
     if missing:
-        raise ValueError(f"{path} has no header for {', '.join(missing)}")
-    return df.select(
-        *[df[f"`{headers[c]}`"].try_cast(NARROW_SCHEMA[c].dataType).alias(c) for c in NARROW_COLUMNS],
+        raise ValueError(f"{path} has no heading for {', '.join(missing)}")
+    return csv_fields(headings, records).select(
+        *[F.col(f"_{places[c]}").try_cast(NARROW_SCHEMA[c].dataType).alias(c) for c in NARROW_COLUMNS],
         F.lit(extract_ts).cast("timestamp_ntz").alias("extract_ts"))
