@@ -1,17 +1,17 @@
 """Exact top-k by inner product with pivot-table elimination.
 
-Distances from every vector to a set of pivots are computed once. By the
-triangle inequality each pivot bounds the distance between a query and a vector
-from below, hence their inner product from above:
-``2 q.x = |q|^2 + |x|^2 - d(q, x)^2``. Candidates are evaluated in the order of
-their best bound, and a query stops for good once the next bound is below its
-k-th score.
+Distances from every vector to a set of pivots are computed once, and vectors
+near the same pivot form groups. For each pivot a group keeps the nearest and the
+farthest distance. By the triangle inequality each pivot then bounds the distance
+between a query and a whole group from below, hence all inner products from above:
+``2 q.x = |q|^2 + |x|^2 - d(q, x)^2``. Groups are evaluated in the order of their
+best bound, and a query stops for good once the next bound is below its k-th
+score. Bounding groups keeps the table's cost far below that of the products it
+saves, even where vectors point everywhere and hardly any can be ruled out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,9 +23,9 @@ TOP = 20
 PIVOTS = 64
 #: Vectors per block of the table and queries per block; both bound the memory of a task.
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 512
-#: Candidates evaluated between two looks at the stopping rule.
-STEP = 512
+BLOCK_QUERIES = 2048
+#: Vectors of one group, evaluated between two looks at the stopping rule.
+GROUP = 512
 
 
 def _matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
@@ -42,32 +42,49 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def group_bounds(queries: np.ndarray, rows: np.ndarray, starts: np.ndarray, to_pivot: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """For each query and each group of rows (given by their starts) a number that no inner product exceeds."""
+    near, far = np.minimum.reduceat(to_pivot, starts), np.maximum.reduceat(to_pivot, starts)
+    query_to_pivot = _distances(queries, pivots)
+    least = np.zeros((len(queries), len(starts)))
+    for own, low, high in zip(query_to_pivot.T, near.T, far.T, strict=True):
+        np.maximum(least, np.maximum(low - own[:, None], own[:, None] - high), out=least)
+    squares = (queries**2).sum(axis=1)[:, None] + np.maximum.reduceat((rows**2).sum(axis=1), starts)
+    return (squares - least**2) / 2 + 1e-4 * (1 + squares)  # the slack covers rounding
+
+
 def best_of_block(
     queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, pivots: np.ndarray, top: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``top`` rows of a block as (query ids, row ids, scores), without its own row."""
-    squares, to_pivot = (rows**2).sum(axis=1), _distances(rows, pivots)
-    query_to_pivot = _distances(queries, pivots)
-    query_squares = (queries**2).sum(axis=1)
-    # Largest lower bound over the pivots, one pivot at a time to keep memory at one matrix.
-    least = np.zeros((len(queries), len(rows)), dtype=np.float32)
-    for near, far in zip(query_to_pivot.T, to_pivot.T, strict=True):
-        np.maximum(least, np.abs(near[:, None] - far).astype(np.float32), out=least)
-    # The slack covers rounding, so that no bound is ever too small.
-    slack = 1e-4 * (1 + query_squares[:, None] + squares)
-    bound = (query_squares[:, None] + squares - least.astype(np.float64) ** 2) / 2 + slack
-    for query, own, limits in zip(queries, query_ids, bound, strict=True):
-        order = np.argsort(-limits, kind="stable")
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), STEP):
-            if len(scores) == top and limits[order[at]] < scores[-1]:
-                break
-            some = order[at : at + STEP]
-            some = some[row_ids[some] != own]
-            ids, scores = np.r_[ids, row_ids[some]], np.r_[scores, rows[some] @ query]
-            best = np.lexsort((ids, -scores))[:top]
-            ids, scores = ids[best], scores[best]
-        yield np.full(len(ids), own), ids, scores
+    to_pivot = _distances(rows, pivots)
+    nearest = to_pivot.argmin(axis=1)
+    order = np.lexsort((to_pivot[np.arange(len(rows)), nearest], nearest))
+    rows, row_ids = rows[order], row_ids[order]
+    starts = np.arange(0, len(rows), GROUP)
+    bounds = group_bounds(queries, rows, starts, to_pivot[order], pivots)
+    by_bound = np.argsort(-bounds, axis=1, kind="stable")
+    best = np.full((len(queries), top), -np.inf)  # the highest scores so far, the lowest of them first
+    found = []
+    for turn in range(len(starts)):
+        group = by_bound[:, turn]
+        asking = bounds[np.arange(len(queries)), group] >= best[:, 0]
+        if not asking.any():
+            break
+        for at in np.unique(group[asking]):
+            who = np.flatnonzero(asking & (group == at))
+            ids = row_ids[starts[at] : starts[at] + GROUP]
+            scores = queries[who] @ rows[starts[at] : starts[at] + GROUP].T
+            scores[query_ids[who][:, None] == ids] = -np.inf
+            held = np.concatenate([best[who], scores], axis=1)
+            best[who] = np.partition(held, held.shape[1] - top, axis=1)[:, -top:]  # puts the lowest one first
+            query, row = np.nonzero((scores >= best[who, 0][:, None]) & (scores > -np.inf))
+            found.append((who[query], ids[row], scores[query, row]))
+    query, ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((ids, -scores, query))
+    query, ids, scores = query[order], ids[order], scores[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    return query_ids[query[rank < top]], ids[rank < top], scores[rank < top]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
@@ -94,16 +111,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
     )
 
     def search(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        columns = [np.zeros(0)] * 3
         if len(rows) and len(asking):
             width = max(pivots.shape[1], max(map(len, rows["vector"])), max(map(len, asking["vector"])))
             wide = np.pad(pivots, ((0, 0), (0, width - pivots.shape[1])))
-            found = list(
-                best_of_block(
-                    _matrix(asking["vector"], width), asking["vec_id"].to_numpy(), _matrix(rows["vector"], width), rows["vec_id"].to_numpy(), wide, top
-                )
-            )
-        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0)] * 3
+            asked = _matrix(asking["vector"], width), asking["vec_id"].to_numpy()
+            columns = best_of_block(*asked, _matrix(rows["vector"], width), rows["vec_id"].to_numpy(), wide, top)
         return pd.DataFrame({"query_id": columns[0], "vec_id": columns[1], "score": columns[2]}).astype("int64")
 
     best = table_side.groupBy("query_block", "block").cogroup(query_side.groupBy("query_block", "block")).applyInPandas(
