@@ -28,13 +28,15 @@ _TAG_LINE = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.ASCII)
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 _WORDS = np.where(ALNUM[LOWER], LOWER, 0x20).astype(np.uint8).tobytes()
-_FAMILY = re.compile(r"^(gpl|lgpl|agpl|apache|mit|cc-by|bsd|isc|mpl)(?![a-z])")
+#: Families of licence identifiers, which stand before a version or variant.
+FAMILIES = ("0bsd", "agpl", "apache", "artistic", "bsd", "bsl", "cc-by", "cc0", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense", "zlib")
+_FAMILY = re.compile(rf"({'|'.join(FAMILIES)})(?![a-z])")
 
 
-def family(identifier: str) -> str:
-    """Label of a licence identifier: its family without version, ``gpl-3.0-only`` being ``gpl``."""
+def family(identifier: str) -> str | None:
+    """Label of a licence identifier: its family without version, ``gpl-3.0-only`` being ``gpl``; None for other words."""
     found = _FAMILY.match(identifier)
-    return found[1] if found else identifier
+    return found[1] if found else None
 
 
 def postfix(expression: str) -> list[str]:
@@ -72,7 +74,10 @@ def postfix(expression: str) -> list[str]:
 
 
 def evaluate(expression: str, allowed: tuple[str, ...] = PERMISSIVE) -> tuple[set[str], bool | None]:
-    """Labels named by an expression, and whether the allowed licences satisfy it (None if it names none)."""
+    """Labels named by an expression, and whether the allowed licences satisfy it (None if it names none).
+
+    Words that are no licence identifier, such as prose after the tag, get no label and satisfy nothing.
+    """
     labels: set[str] = set()
     values: list[bool] = []
     for token in postfix(expression):
@@ -84,15 +89,16 @@ def evaluate(expression: str, allowed: tuple[str, ...] = PERMISSIVE) -> tuple[se
         elif "-exception" in token:
             values.append(True)  # an exception adds rights, so it never forbids
         else:
-            labels.add(family(token))
-            values.append(family(token) in allowed)
-    return labels, values[-1] if values else None
+            label = family(token)
+            labels |= {label} - {None}
+            values.append(label in allowed)
+    return labels, values[-1] if labels else None
 
 
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase, label in [*PHRASES.items(), (TAG, None)]:
-        found.add_word(f" {phrase} ", (phrase, label))
+        found.add_word(f" {phrase} ", (len(phrase.split()), label))
     found.make_automaton()
     return found
 
@@ -106,12 +112,14 @@ def scan(texts: Texts) -> dict[str, list]:
         words = raw[a:b].translate(_WORDS).split()
         line = f" {b' '.join(words).decode('utf-8', 'replace')} "
         places, base, tagged = [], set(), False
-        for end, (phrase, label) in automaton.iter(line):
+        at = passed = 0  # words are counted on from one hit to the next
+        for end, (size, label) in automaton.iter(line):
+            at, passed = end, passed + line.count(" ", at, end)
             if label is None:
                 tagged = True
             else:
                 base.add(label)
-                places.append(line.count(" ", 0, end - len(phrase)) - 1)
+                places.append(passed - size)
         labels, permissive = set(base), None
         if tagged:
             lowered = raw[a:b].translate(LOWER.tobytes()).decode("utf-8", "replace")

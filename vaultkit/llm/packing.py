@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from vaultkit.llm.tables import stored, table
 
 LENGTH = 2048
-MAX_DOCUMENTS = 512
-#: A full sequence of one document costs the most, so this admits every single piece.
+#: As many documents as tokens and the attention cost of one full piece: with these
+#: defaults both only rank sequences, and no sequence is closed before it is full.
+MAX_DOCUMENTS = LENGTH
 MAX_ATTENTION = LENGTH * LENGTH
 #: Weights of the residual tokens, documents and attention cost, each as a share of its capacity.
 WEIGHTS = (1.0, 0.01, 0.01)

@@ -150,10 +150,10 @@ def train_grade_model(docs: DataFrame, ratings: DataFrame, per_grade: int = SAMP
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
-    """Grades from the label table: 0 junk, 1 readable but abusive, 2 good."""
-    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade")).where(
-        "doc_id is not null"
-    )
+    """Grades from the label table: 0 junk, 1 readable but abusive, 2 good. Rows that lack a needed rating are left out."""
+    readable = F.when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, readable)
+    return labels.select("doc_id", grade.alias("grade")).where("doc_id is not null and grade is not null")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
