@@ -87,9 +87,6 @@ def _ordering(sources: list[str]) -> list[Column]:
 
 def hash_counts(keyed: DataFrame, sat: Satellite) -> DataFrame:
     """Rows per key, batch and hash diff, with the smallest value tuple and source.
-
-    The result is mergeable: counts add up and minima stay minima, so partial
-    counts from separate pieces of a batch combine exactly (``merge_counts``).
     """
     return keyed.groupBy(sat.key, BATCH, F.col(sat.hash_diff).alias(HASH_DIFF)).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -98,12 +95,6 @@ def hash_counts(keyed: DataFrame, sat: Satellite) -> DataFrame:
     )
 
 
-def merge_counts(counts: DataFrame, sat: Satellite) -> DataFrame:
-    """Combine partial ``hash_counts`` of the same batches."""
-    return counts.groupBy(sat.key, BATCH, HASH_DIFF).agg(
-        F.sum("_rows").alias("_rows"), F.min("_vals").alias("_vals"), F.min("_rs").alias("_rs"))
-
-
 def winners_from_counts(counts: DataFrame, sat: Satellite) -> DataFrame:
     """Pick each key's winning hash diff per batch from ``hash_counts``."""
     srcs = sat.order_sources
@@ -144,16 +135,6 @@ def merge_hub_rows(rows: DataFrame, hub: Hub) -> DataFrame:
         hub.key, hub.business_key, F.col("_first.ld").alias(LOAD_DATE), F.col("_first.rs").alias(RECORD_SOURCE))
 
 
-def merge_link_rows(rows: DataFrame, link: Link, by: list[str]) -> DataFrame:
-    """Combine link rows loaded separately: per ``by`` the row with the earliest load."""
-    others = [c for c in rows.columns if c not in by and c not in (LOAD_DATE, RECORD_SOURCE)]
-    first = F.min(F.struct(F.col(LOAD_DATE).alias("ld"), F.col(RECORD_SOURCE).alias("rs"),
-                           *[F.col(c) for c in others])).alias("_first")
-    return rows.groupBy(*by).agg(first).select(
-        *by, *[F.col(f"_first.{c}").alias(c) for c in others],
-        F.col("_first.ld").alias(LOAD_DATE), F.col("_first.rs").alias(RECORD_SOURCE))
-
-
 def single_row_batches(keyed: DataFrame, sat: Satellite) -> DataFrame:
     """Like ``batch_winners`` for feeds that hold at most one row per key and batch."""
     return keyed.select(sat.key, BATCH, F.col(sat.hash_diff).alias(HASH_DIFF),
