@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultkit.functions.keys import delimited_hash_diff, hash_key
 from vaultkit.model import Hub
 from vaultkit.operators import vault as V
-from vaultkit.operators.history import derive_end_dates
+from vaultkit.operators.history import current, derive_end_dates
 from vaultkit.plans import wide as W
 from vaultkit.sources.feeds import read_customer_updates, read_order_lines, read_product_updates
 from vaultkit.sources.store import VaultStore, fresh_store
@@ -115,3 +115,32 @@ def hub_multi_source(spark: SparkSession, folder: str) -> DataFrame:
         "customer_id", F.col("changed_at").alias(V.BATCH), F.lit("crm").alias(V.SOURCE))
     both = lines.unionByName(crm).withColumn("hub_customer_id", hash_key("customer_id"))
     return V.hub_rows(both, MULTI_SOURCE_HUB)
+
+
+def _plain(c: Column) -> Column:
+    """Text as sources are compared by: without outer spaces, in one case."""
+    return F.upper(F.trim(c))
+
+
+def reconcile_customer_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose current record differs between the CRM and the order feed, or whom only one of them knows.
+
+    ``differing`` names the attributes whose values differ apart from case and
+    outer spaces; it is empty where one source lacks the customer.
+    """
+    record = F.struct(*CUSTOMER_ATTRIBUTES)
+    crm = current(customer_versions(read_customer_updates(spark, folder))).groupBy("hub_customer_id").agg(
+        F.min("customer_id").alias("crm_id"), F.min_by(record, "customer_id").alias("crm"))
+    t = W.wide_tables(spark, folder, materialize=True, tables=["hub_customer_wide", "sat_customer_wide", "sat_customer_location_wide"])
+    parts = [current(t[name]).drop("load_date", "load_end_date", "hash_diff", "record_source")
+             for name in ("sat_customer_wide", "sat_customer_location_wide")]
+    orders = (t["hub_customer_wide"].select("hub_customer_id", F.col("customer_id").alias("orders_id"))
+              .join(parts[0], "hub_customer_id").join(parts[1], "hub_customer_id")
+              .select("hub_customer_id", "orders_id", record.alias("orders")))
+    both = crm.join(orders, "hub_customer_id", "full")
+    known = F.col("crm").isNotNull() & F.col("orders").isNotNull()
+    names = [F.when(known & ~_plain(F.col(f"crm.{a}")).eqNullSafe(_plain(F.col(f"orders.{a}"))), F.lit(a)) for a in sorted(CUSTOMER_ATTRIBUTES)]
+    return both.select(
+        "hub_customer_id", F.least("crm_id", "orders_id").alias("customer_id"), F.col("crm").isNotNull().alias("in_crm"),
+        F.col("orders").isNotNull().alias("in_orders"), F.array_compact(F.array(*names)).alias("differing"),
+    ).where("NOT in_crm OR NOT in_orders OR size(differing) > 0")

@@ -765,6 +765,25 @@ VAULT_RELOAD_UNCHANGED = " UNION ALL ".join(
                  "sat_customer", "sat_customer_location", "sat_product", "sat_order", "sat_order_product"))
 
 
+_COMPARED = ("city", "country", "customer_name", "postal_code", "region", "segment", "state")
+
+RECONCILE_CUSTOMER_SOURCES = f"""
+WITH c AS (SELECT *, true AS known FROM ({CRM_CUSTOMER_LOAD}) WHERE load_end_date IS NULL),
+o AS (SELECT h.hub_customer_id, h.customer_id, s.customer_name, s.segment, l.country, l.region, l.state, l.city, l.postal_code,
+        true AS known
+      FROM ({HUB_CUSTOMER_WIDE}) h JOIN ({SAT_CUSTOMER_WIDE}) s USING (hub_customer_id)
+      JOIN ({SAT_CUSTOMER_LOCATION_WIDE}) l USING (hub_customer_id)
+      WHERE s.load_end_date IS NULL AND l.load_end_date IS NULL),
+b AS (SELECT coalesce(c.hub_customer_id, o.hub_customer_id) AS hub_customer_id, least(c.customer_id, o.customer_id) AS customer_id,
+        c.known IS NOT NULL AS in_crm, o.known IS NOT NULL AS in_orders,
+        CASE WHEN c.known AND o.known THEN list_filter([{", ".join(
+            f"CASE WHEN upper(trim(c.{a})) IS DISTINCT FROM upper(trim(o.{a})) THEN '{a}' END" for a in _COMPARED)}],
+          lambda x: x IS NOT NULL) ELSE [] END AS differing
+      FROM c FULL JOIN o ON c.hub_customer_id = o.hub_customer_id)
+SELECT * FROM b WHERE NOT in_crm OR NOT in_orders OR len(differing) > 0
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -805,6 +824,7 @@ def oracle_queries() -> dict[str, str]:
         "v_current_products": V_CURRENT_PRODUCTS,
         "key_staging": KEY_STAGING,
         "crm_customer_load": CRM_CUSTOMER_LOAD,
+        "reconcile_customer_sources": RECONCILE_CUSTOMER_SOURCES,
         "catalog_product_load": CATALOG_PRODUCT_LOAD,
         "sat_scd2": SAT_SCD2,
         "hub_multi_source": HUB_MULTI_SOURCE,
