@@ -182,6 +182,10 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert all(got[i] == lang for i, _, lang, _, _ in rows) and got[900] == got[901] == "und"
     assert language.keep_known_languages(frame).count() == 200
     assert language.keep_known_languages(empty).count() == 0
+    # Short texts are judged as well, by what texts of their length reach.
+    short = [(i, sentence(rng, 3, "abcde" if i % 2 else "vwxyz")) for i in range(40)] + [(i, sentence(rng, 4, "jklmn")) for i in range(100, 140)]
+    kept = [r.doc_id for r in score_texts(spark.createDataFrame(short, "doc_id long, text string"), model, "accepted boolean").where("accepted").collect()]
+    assert sum(i < 100 for i in kept) == 40 and sum(i >= 100 for i in kept) <= 4
 
 
 def test_quality_grades_are_ordered_and_select(spark, empty):

@@ -3,7 +3,8 @@
 A text becomes a normalised TF-IDF vector of hashed letter trigrams. Every
 language has several centroids, found by clustering its training texts, and the
 closest one by cosine names the language. Texts farther from every centroid
-than nearly all training texts are from their own are rejected.
+than nearly all training texts are from their own are rejected. A text of few
+words is never as near as a long one, so the distance allowed follows length.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SAMPLE_PER_LANGUAGE = 600
 CENTROIDS_PER_LANGUAGE = 3
 #: Rejected: texts less similar to their centroid than this share of the least similar training text.
 REJECT_SHARE = 0.5
+#: Numbers of trigrams for which the least similarity is measured; between them it is interpolated.
+LENGTHS = (1, 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024)
 UNKNOWN = "und"
 
 #: ASCII bytes that are no letters count as one gap between words.
@@ -75,24 +78,46 @@ def _clusters(rows: np.ndarray, k: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their language, inverse document frequencies and the least similarity accepted."""
+    """Centroids with their language, inverse document frequencies and the least similarity accepted at each of ``LENGTHS``."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    least: float
+    least: np.ndarray
 
     def __call__(self, texts: Texts) -> dict[str, np.ndarray | list]:
         """lang, score (cosine, 0 to 1) and accepted for each text."""
         if not self.languages:
             return {"lang": [UNKNOWN] * len(texts), "score": np.zeros(len(texts)), "accepted": np.zeros(len(texts), bool)}
-        near = _unit(np.sqrt(trigram_counts(texts)) * self.idf) @ self.centroids.T
+        counts = trigram_counts(texts)
+        near = _unit(np.sqrt(counts) * self.idf) @ self.centroids.T
         letters = has_letter(texts)
         score = np.where(letters, np.clip(near.max(axis=1), 0, 1), 0.0)
         lang = [self.languages[i] if ok else UNKNOWN for i, ok in zip(near.argmax(axis=1), letters, strict=True)]
-        # A text of a few letters has too few trigrams to be near anything; only its letters count.
-        short = np.diff(texts.bounds) < 60
-        return {"lang": lang, "score": score.astype(float), "accepted": letters & (short | (score >= self.least))}
+        length = counts.sum(axis=1)
+        least = np.interp(np.log2(np.maximum(length, 1)), np.log2(LENGTHS), self.least)
+        # Without a single trigram there is nothing to measure; letters alone decide.
+        return {"lang": lang, "score": score.astype(float), "accepted": letters & ((length == 0) | (score >= least))}
+
+
+def _least_similarity(counts: np.ndarray, idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The similarity that nearly all texts of each length reach, less the margin of ``REJECT_SHARE``.
+
+    Texts of every length are drawn from the trigrams of the training texts.
+    """
+    draw = np.random.default_rng(7)
+    counts = counts[counts.any(axis=1)]
+    if not len(counts):
+        return np.zeros(len(LENGTHS))
+    shares = np.cumsum(counts, axis=1, dtype=np.float64)
+    least = []
+    for length in LENGTHS:
+        drawn = np.zeros_like(counts)
+        for row, share in zip(drawn, shares, strict=True):
+            row += np.bincount(np.searchsorted(share, draw.random(length) * share[-1], side="right"), minlength=DIMENSIONS)
+        near = (_unit(np.sqrt(drawn) * idf) @ centroids.T).max(axis=1)
+        least.append(REJECT_SHARE * float(np.quantile(near, 0.01)))
+    return np.array(least)
 
 
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -110,7 +135,7 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     known = {r[0]: r[1] for r in rows.select("doc_id", "lang").collect()}
     found = [r for r in score_texts(rows, features, "counts binary", most_rows=200).collect() if r[0] in known]
     if not found:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), 0.0)
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(DIMENSIONS), np.zeros(len(LENGTHS)))
     counts = np.array([np.frombuffer(r[1], dtype=np.float32) for r in found])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(1)
     rows_ = _unit(np.sqrt(counts) * idf)
@@ -121,7 +146,7 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
         names += [str(lang)] * len(own)
         centres.append(own)
     centroids = np.vstack(centres)
-    return LanguageModel(names, centroids, idf, REJECT_SHARE * float(np.quantile((rows_ @ centroids.T).max(axis=1), 0.01)))
+    return LanguageModel(names, centroids, idf, _least_similarity(counts, idf, centroids))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
