@@ -784,6 +784,50 @@ SELECT * FROM b WHERE NOT in_crm OR NOT in_orders OR len(differing) > 0
 """
 
 
+_CUSTOMER_VERSIONS = f"""
+hub AS ({HUB_MULTI_SOURCE}), crm AS ({CRM_CUSTOMER_LOAD}), core AS ({SAT_CUSTOMER_WIDE}), place AS ({SAT_CUSTOMER_LOCATION_WIDE})"""
+
+
+def _newest_known(part: str, known: str, columns: list[str], sources: list[tuple[str, str]]) -> str:
+    """The latest version that knows a part of the customer record, the CRM first."""
+    cols = ", ".join(columns)
+    union = " UNION ALL ".join(f"SELECT hub_customer_id, load_date, '{source}' AS {part}_source, {cols} FROM {table}" for table, source in sources)
+    return f"""{part} AS (SELECT * FROM ({union}) WHERE trim({known}) <> ''
+  QUALIFY row_number() OVER (PARTITION BY hub_customer_id ORDER BY load_date DESC, {part}_source) = 1)"""
+
+
+CUSTOMER_MASTER_RECORD = f"""
+WITH {_CUSTOMER_VERSIONS},
+{_newest_known("name", "customer_name", ["customer_name"], [("crm", "crm"), ("core", "orders")])},
+{_newest_known("segment", "segment", ["segment"], [("crm", "crm"), ("core", "orders")])},
+{_newest_known("address", "city", ["country", "region", "state", "city", "postal_code"], [("crm", "crm"), ("place", "orders")])}
+SELECT hub.hub_customer_id, hub.customer_id, customer_name, segment.segment, country, region, state, city, postal_code,
+  name_source, segment_source, address_source
+FROM hub LEFT JOIN name USING (hub_customer_id) LEFT JOIN segment USING (hub_customer_id) LEFT JOIN address USING (hub_customer_id)
+"""
+
+CUSTOMER_POINT_IN_TIME = f"""
+WITH {_CUSTOMER_VERSIONS}, every AS ({WIDE_KEYED} SELECT min(extract_ts) AS a, max(extract_ts) AS z FROM w),
+months AS (SELECT unnest(generate_series(date_trunc('month', a)::TIMESTAMP, z, INTERVAL 1 MONTH)) AS t, a FROM every)
+SELECT hub.hub_customer_id, t AS snapshot_at,
+  {", ".join(f"(SELECT max(load_date) FROM {s} WHERE {s}.hub_customer_id = hub.hub_customer_id AND load_date <= t) AS {n}"
+             for s, n in (("core", "core_from"), ("place", "location_from"), ("crm", "crm_from")))}
+FROM hub JOIN months ON t >= a AND hub.load_date <= t
+"""
+
+SALES_RESTATEMENT_REPORT = f"""
+WITH v AS (SELECT link_order_product_id, load_date, coalesce(sales, 0) AS sales,
+    lag(coalesce(sales, 0)) OVER (PARTITION BY link_order_product_id ORDER BY load_date) AS before FROM ({SAT_ORDER_PRODUCT_WIDE})),
+dates AS (SELECT * FROM ({_wide_sat("hub_order_id", "hub_order_id", _hc("CAST(order_date AS VARCHAR)", "CAST(ship_date AS VARCHAR)"),
+                                    [("order_date", "order_date"), ("ship_date", "ship_date")])}) WHERE load_end_date IS NULL),
+m AS (SELECT strftime(order_date, '%Y-%m') AS order_month, strftime(v.load_date, '%Y-%m') AS load_month,
+    count(*) FILTER (before IS NULL) AS new_lines, count(before) AS corrections,
+    coalesce(sum(v.sales) FILTER (before IS NULL), 0) AS from_new_lines, coalesce(sum(v.sales - before), 0) AS from_corrections
+  FROM v JOIN ({LINK_ORDER_PRODUCT_WIDE}) USING (link_order_product_id) JOIN dates USING (hub_order_id) GROUP BY 1, 2)
+SELECT *, sum(from_new_lines + from_corrections) OVER (PARTITION BY order_month ORDER BY load_month) AS total_sales FROM m
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -855,4 +899,7 @@ def oracle_queries() -> dict[str, str]:
         "vault_load_wide": VAULT_LOAD_WIDE,
         "stage_narrow": STAGE_NARROW,
         "vault_reload_unchanged": VAULT_RELOAD_UNCHANGED,
+        "customer_master_record": CUSTOMER_MASTER_RECORD,
+        "customer_point_in_time": CUSTOMER_POINT_IN_TIME,
+        "sales_restatement_report": SALES_RESTATEMENT_REPORT,
     }

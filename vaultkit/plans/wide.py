@@ -23,7 +23,7 @@ from vaultkit.operators import vault as V
 from vaultkit.operators.history import as_of, current, derive_end_dates
 from vaultkit.retail import WIDE_MODEL, WIDE_RULES, key_wide
 from vaultkit.sources.feeds import read_order_lines
-from vaultkit.sources.store import CATALOG, VaultStore, fresh_store
+from vaultkit.sources.store import CATALOG, VaultStore, fresh_store, stored
 
 QUARANTINE = "quarantine"
 STAGED = "staged_lines"
@@ -205,10 +205,10 @@ def feed_columns(model: Model, names: list[str]) -> list[str]:
 
 
 def wide_tables(spark: SparkSession, folder: str, materialize: bool = False,
-                tables: list[str] | None = None, until: str | None = None) -> WideTables:
+                tables: list[str] | None = None, until: str | None = None, model: Model = WIDE_MODEL) -> WideTables:
     """The wide tables of the feed in ``folder``, or of its extracts up to ``until``.
 
-    ``materialize=True`` checkpoints the keyed, de-duplicated feed once, with
+    ``materialize=True`` stores the keyed, de-duplicated feed once, with
     only the columns the named ``tables`` read, for reports that join several
     tables and would otherwise validate, hash and de-duplicate the feed once
     per table.
@@ -217,10 +217,9 @@ def wide_tables(spark: SparkSession, folder: str, materialize: bool = False,
     if until is not None:
         raw = raw.where(F.col("extract_ts") <= F.lit(until).cast("timestamp_ntz"))
     if materialize:
-        cols = feed_columns(WIDE_MODEL, tables or WIDE_MODEL.table_names())
-        keyed = keyed_feed(raw).select(*cols).checkpoint(eager=True)
-        return WideTables(keyed)
-    return WideTables(keyed_feed(raw), keyed_rows=keyed_feed(raw, distinct=False))
+        cols = feed_columns(model, tables or model.table_names())
+        return WideTables(stored(keyed_feed(raw).select(*cols), "keyed-feed"), model)
+    return WideTables(keyed_feed(raw), model, keyed_rows=keyed_feed(raw, distinct=False))
 
 
 def _table_query(name: str):

@@ -79,6 +79,17 @@ def work_root(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "vaultkit", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write a frame once to a fresh folder on shared storage and read it back.
+
+    What follows starts from files that outlive any executor, and each reader
+    scans only the columns it uses.
+    """
+    path = work_root(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(tzinfo=None)
 
