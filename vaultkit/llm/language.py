@@ -106,18 +106,17 @@ def _least_similarity(counts: np.ndarray, idf: np.ndarray, centroids: np.ndarray
     Texts of every length are drawn from the trigrams of the training texts.
     """
     draw = np.random.default_rng(7)
-    counts = counts[counts.any(axis=1)]
-    if not len(counts):
-        return np.zeros(len(LENGTHS))
-    shares = np.cumsum(counts, axis=1, dtype=np.float64)
-    least = []
-    for length in LENGTHS:
-        drawn = np.zeros_like(counts)
-        for row, share in zip(drawn, shares, strict=True):
-            row += np.bincount(np.searchsorted(share, draw.random(length) * share[-1], side="right"), minlength=DIMENSIONS)
-        near = (_unit(np.sqrt(drawn) * idf) @ centroids.T).max(axis=1)
-        least.append(REJECT_SHARE * float(np.quantile(near, 0.01)))
-    return np.array(least)
+    near: list[list[np.ndarray]] = [[] for _ in LENGTHS]
+    for start in range(0, len(counts), 100):  # few rows at a time keep this small beside the sample itself
+        shares = np.cumsum(counts[start : start + 100], axis=1)
+        shares = shares[shares[:, -1] > 0]
+        for length, found in zip(LENGTHS, near, strict=True):
+            drawn = np.zeros((len(shares), DIMENSIONS), dtype=np.float32)
+            for row, share in zip(drawn, shares, strict=True):
+                at = np.searchsorted(share, draw.random(length) * share[-1], side="right")
+                row += np.bincount(np.minimum(at, DIMENSIONS - 1), minlength=DIMENSIONS)
+            found.append((_unit(np.sqrt(drawn) * idf) @ centroids.T).max(axis=1, initial=0))
+    return np.array([REJECT_SHARE * float(np.quantile(rows, 0.01)) if len(rows) else 0.0 for rows in map(np.concatenate, near)])
 
 
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -140,12 +139,14 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(1)
     rows_ = _unit(np.sqrt(counts) * idf)
     langs = np.array([known[r[0]] for r in found])
+    del found
     names, centres = [], []
     for lang in sorted(set(langs)):
         own = _clusters(rows_[langs == lang], CENTROIDS_PER_LANGUAGE)
         names += [str(lang)] * len(own)
         centres.append(own)
     centroids = np.vstack(centres)
+    del rows_
     return LanguageModel(names, centroids, idf, _least_similarity(counts, idf, centroids))
 
 
