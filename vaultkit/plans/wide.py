@@ -94,9 +94,9 @@ def stage_wide(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("staged")
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
-    """Distinct rejected rows: line id, extract time and reason codes."""
-    return distinct_lines(rejected(checked_lines(raw)).select(*LINE_KEY, REASONS))
+def rejected_lines(raw: DataFrame, *more: str) -> DataFrame:
+    """Distinct rejected rows: line id, extract time, reason codes and any further columns named."""
+    return distinct_lines(rejected(checked_lines(raw)).select(*LINE_KEY, REASONS, *more))
 
 
 def validate_wide(spark: SparkSession, folder: str) -> DataFrame:
