@@ -42,6 +42,15 @@ def test_plan_stays_in_the_jvm_and_never_pairs_all_rows(spark, data_dir, name):
         assert node not in plan, f"{name}: {node}"
 
 
+@pytest.mark.parametrize(
+    "audit, feeds",
+    [(audits.audit_primary_key, 1), (audits.audit_hash_collisions, 1), (audits.audit_unique_key, 1), (audits.audit_sat_conflicts, 2)],
+)
+def test_key_audits_scan_each_feed_once(spark, data_dir, audit, feeds):
+    plan = audit(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == feeds
+
+
 def test_column_pruning_reaches_the_scan(spark, data_dir):
     plan = _plan(audits.late_rows_report(spark, os.path.join(data_dir, "sf0.001")))
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))

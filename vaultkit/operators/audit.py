@@ -7,21 +7,31 @@ never per-row Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicate_keys(df: DataFrame, key: str, distinct_of: list[str] | None = None) -> DataFrame:
-    """Keys occurring more than once: ``key, copies``.
+def audited_keys(df: DataFrame, checks: Sequence[tuple[str, str, Sequence[str]]], *more: str) -> DataFrame:
+    """Distinct values behind each key of several tables: ``table_name, hash_key, *more, value``.
 
-    With ``distinct_of`` the copies counted are distinct value combinations,
-    as a table that stores one row per distinct combination would hold.
+    A check names a table, its key column and the columns that make up a value.
+    Every row is expanded to all of its keys, so one scan and one shuffle serve
+    all checks; repeats are dropped before the shuffle.
     """
-    if distinct_of:
-        copies = F.count_distinct(F.struct(*distinct_of))
-    else:
-        copies = F.count(F.lit(1))
-    return df.groupBy(key).agg(copies.alias("copies")).where(F.col("copies") > 1)
+    entries = [
+        F.struct(F.lit(table).alias("table_name"), F.col(key).alias("hash_key"), F.array(*[F.col(c).cast("string") for c in columns]).alias("value"))
+        for table, key, columns in checks
+    ]
+    rows = df.select(*more, F.inline(F.array(*entries)))
+    return rows.select("table_name", "hash_key", *more, "value").distinct()
+
+
+def several_values(keys: DataFrame, count_name: str) -> DataFrame:
+    """Audited keys with two or more distinct values, and how many they have."""
+    by = [c for c in keys.columns if c != "value"]
+    return keys.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -29,22 +39,10 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.join(parent.select(key).distinct(), key, "left_anti")
 
 
-def spelling_clashes(df: DataFrame, hash_col: str, text_col: str) -> DataFrame:
-    """Hash keys carried by two or more distinct texts, with the texts sorted by UTF-8 bytes.
-
-    Texts are de-duplicated per hash before they are collected, so a group
-    holds distinct spellings only, never the rows behind them.
-    """
-    pairs = df.select(hash_col, text_col).where(F.col(text_col).isNotNull()).distinct()
-    return (pairs.groupBy(hash_col)
-            .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list(text_col)).alias("spellings"))
-            .where(F.col("_n") >= 2).drop("_n"))
-
-
-def value_conflicts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Key combinations that carry two or more distinct values of ``value``."""
-    return (df.groupBy(*keys).agg(F.count_distinct(value).alias("conflicts"))
-            .where(F.col("conflicts") >= 2))
+def spelling_clashes(keys: DataFrame) -> DataFrame:
+    """Audited keys with two or more distinct texts, and the texts sorted by UTF-8 bytes."""
+    texts = keys.where(F.col("value")[0].isNotNull()).groupBy("table_name", "hash_key")
+    return texts.agg(F.array_sort(F.collect_list(F.col("value")[0])).alias("spellings")).where(F.size("spellings") > 1)
 
 
 def column_violations(df: DataFrame, table_name: str, not_null: list[str],

@@ -11,7 +11,7 @@ from vaultkit.operators import audit as A
 from vaultkit.operators import vault as V
 from vaultkit.plans import narrow as N
 from vaultkit.plans import wide as W
-from vaultkit.retail import WIDE_MODEL
+from vaultkit.retail import WIDE_MODEL, key_wide
 from vaultkit.sources.feeds import read_customer_updates, read_narrow, read_order_lines, read_product_updates
 
 # Hub tables of the narrow model with their hash key and business key text.
@@ -45,21 +45,14 @@ def audit_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     case or outer spaces, and attributes outside the key, duplicate keys.
     """
     keyed = N.keyed_rows(read_narrow(spark, folder), N.DEFAULT_LOAD_TIME, N.DEFAULT_SOURCE)
-    parts = [A.duplicate_keys(keyed, hk, [bk]).select(F.lit(t).alias("table_name"), F.col(hk).alias("hash_key"),
-                                                       "copies")
-             for t, hk, bk in NARROW_HUB_KEYS]
-    parts += [A.duplicate_keys(keyed, hk, vals).select(F.lit(t).alias("table_name"),
-                                                        F.col(hk).alias("hash_key"), "copies")
-              for t, hk, vals in NARROW_SAT_VALUES]
-    return _union(parts)
+    hubs = [(table, key, [text]) for table, key, text in NARROW_HUB_KEYS]
+    return A.several_values(A.audited_keys(keyed, [*hubs, *NARROW_SAT_VALUES]), "copies")
 
 
 def audit_hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Hub hash keys shared by two or more distinct business key texts."""
     keyed = N.keyed_rows(read_narrow(spark, folder), N.DEFAULT_LOAD_TIME, N.DEFAULT_SOURCE)
-    return _union([A.spelling_clashes(keyed, hk, bk).select(F.lit(t).alias("table_name"),
-                                                             F.col(hk).alias("hash_key"), "spellings")
-                   for t, hk, bk in NARROW_HUB_KEYS])
+    return A.spelling_clashes(A.audited_keys(keyed, [(table, key, [text]) for table, key, text in NARROW_HUB_KEYS]))
 
 
 WIDE_SAT_HASHES = (
@@ -74,26 +67,17 @@ WIDE_SAT_HASHES = (
 def audit_sat_conflicts(spark: SparkSession, folder: str, load_time: str = N.DEFAULT_LOAD_TIME) -> DataFrame:
     """Satellite keys receiving different hash diffs at one load time, in both models."""
     narrow = N.keyed_rows(read_narrow(spark, folder), load_time, N.DEFAULT_SOURCE)
-    parts = [A.value_conflicts(narrow, ["hub_customer_id", V.BATCH], "hd_location").select(
-        F.lit("sat_customer_location").alias("table_name"), F.col("hub_customer_id").alias("hash_key"),
-        F.col(V.BATCH).alias("load_date"), F.col("conflicts").alias("hash_diffs"))]
-    wide = W.keyed_feed(read_order_lines(spark, folder))
-    parts += [A.value_conflicts(wide, [key, "extract_ts"], hd).select(
-        F.lit(t).alias("table_name"), F.col(key).alias("hash_key"), F.col("extract_ts").alias("load_date"),
-        F.col("conflicts").alias("hash_diffs")) for t, key, hd in WIDE_SAT_HASHES]
-    return _union(parts)
+    wide = W.accepted_rows(read_order_lines(spark, folder)).transform(key_wide).withColumn(V.BATCH, F.col("extract_ts"))
+    keys = A.audited_keys(narrow, [("sat_customer_location", "hub_customer_id", ["hd_location"])], V.BATCH).unionByName(
+        A.audited_keys(wide, [(table, key, [hash_diff]) for table, key, hash_diff in WIDE_SAT_HASHES], V.BATCH))
+    return A.several_values(keys.withColumnRenamed(V.BATCH, "load_date"), "hash_diffs")
 
 
 def audit_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys that per-extract loads without a stored-key check would insert twice or more."""
     w = W.accepted_rows(read_order_lines(spark, folder))
-    parts = []
-    for hub in WIDE_MODEL.hubs:
-        per_extract = w.select(F.col(hub.business_key).alias("business_key"), "extract_ts").distinct()
-        parts.append(per_extract.groupBy("business_key").agg(F.count(F.lit(1)).alias("copies"))
-                     .where(F.col("copies") > 1)
-                     .select(F.lit(hub.name).alias("table_name"), "business_key", "copies"))
-    return _union(parts)
+    keys = A.audited_keys(w, [(hub.name, hub.business_key, ["extract_ts"]) for hub in WIDE_MODEL.hubs])
+    return A.several_values(keys.withColumnRenamed("hash_key", "business_key"), "copies")
 
 
 def audit_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
