@@ -24,3 +24,7 @@ def test_tables_about_lines_take_one_exchange(spark, data_dir):
     tables = wide.WideTables.of_lines(read_order_lines(spark, os.path.join(data_dir, "sf0.001")))
     for name in (wide.LINES, wide.LINE_MEASURES):
         assert exchanges(tables[name]) == ["row_id"], name
+
+
+def test_sales_by_region_segment_does_not_exchange_lines_by_their_link_key(spark, data_dir):
+    assert "link_order_product_id" not in exchanges(wide.sales_by_region_segment(spark, os.path.join(data_dir, "sf0.001")))
