@@ -3,7 +3,7 @@
 import os
 import re
 
-from vaultkit.plans import upkeep, wide
+from vaultkit.plans import reports, upkeep, wide
 from vaultkit.retail import WIDE_SCHEMA
 from vaultkit.sources.feeds import read_order_lines
 from vaultkit.sources.store import work_root
@@ -28,3 +28,7 @@ def test_tables_about_lines_take_one_exchange(spark, data_dir):
 
 def test_sales_by_region_segment_does_not_exchange_lines_by_their_link_key(spark, data_dir):
     assert "link_order_product_id" not in exchanges(wide.sales_by_region_segment(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_sales_restatement_report_does_not_exchange_lines_by_their_link_key(spark, data_dir):
+    assert "link_order_product_id" not in exchanges(reports.sales_restatement_report(spark, os.path.join(data_dir, "sf0.001")))
