@@ -101,7 +101,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 def stage_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct feed rows with typed measures, written as the staged table."""
     store = fresh_store(spark, "stage-wide")
-    staged = typed_lines(distinct_lines(read_order_lines(spark, folder)))
+    staged = typed_lines(distinct_by_order(read_order_lines(spark, folder)))
     store.create("staged", staged.schema)
     store.append("staged", staged)
     return store.read("staged")
