@@ -38,3 +38,7 @@ def test_whole_rows_are_placed_by_order(spark, data_dir):
     raw = read_order_lines(spark, os.path.join(data_dir, "sf0.001"))
     assert exchanges(wide.distinct_by_order(raw)) == ["order_id"]
     assert wide.distinct_by_order(raw.unionAll(raw)).count() == raw.distinct().count()
+
+
+def test_line_corrections_report_does_not_exchange_lines_by_their_link_key(spark, data_dir):
+    assert "link_order_product_id" not in exchanges(wide.line_corrections_report(spark, os.path.join(data_dir, "sf0.001")))

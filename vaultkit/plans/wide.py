@@ -383,16 +383,13 @@ def approx_sales_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
 
 def line_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose measures were corrected in later extracts, with first and latest sales."""
-    t = wide_tables(spark, folder, materialize=True,
-                    tables=["sat_order_product_wide", "link_order_product_wide"])
-    sat = t["sat_order_product_wide"]
-    link = t["link_order_product_wide"].select("link_order_product_id", "row_id")
-    per_line = sat.groupBy("link_order_product_id").agg(
+    t = wide_tables(spark, folder)
+    per_line = t.line_versions().groupBy("row_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min_by("sales", "load_date").alias("first_sales"),
         F.max_by("sales", "load_date").alias("last_sales"),
     ).where(F.col("versions") >= 2)
-    return per_line.join(link, "link_order_product_id").select(
+    return per_line.select(
         "row_id", "versions", "first_sales", "last_sales",
         (F.col("last_sales") - F.col("first_sales")).alias("sales_change"))
 
