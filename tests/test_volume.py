@@ -3,6 +3,9 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
+from vaultkit.operators import single
 from vaultkit.plans import reports, upkeep, wide
 from vaultkit.retail import WIDE_SCHEMA
 from vaultkit.sources.feeds import read_order_lines
@@ -42,3 +45,33 @@ def test_whole_rows_are_placed_by_order(spark, data_dir):
 
 def test_line_corrections_report_does_not_exchange_lines_by_their_link_key(spark, data_dir):
     assert "link_order_product_id" not in exchanges(wide.line_corrections_report(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_only_lines_on_several_rows_are_exchanged(spark, data_dir):
+    feed = read_order_lines(spark, os.path.join(data_dir, "sf0.001"))
+    raw = feed.unionAll(feed.limit(50))
+    marked = wide.marked_lines(raw)
+    assert sorted(marked.drop(single.SINGLE).collect(), key=str) == sorted(wide.accepted_lines(raw).collect(), key=str)
+    several = {r[0] for r in raw.groupBy("row_id").count().where("count > 1").collect()}
+    rows = marked.select("row_id", single.SINGLE).collect()
+    assert several and all(r[single.SINGLE] == (r["row_id"] not in several) for r in rows)
+    alone = wide.WideTables.of_lines(marked.where(single.SINGLE))
+    assert alone[wide.LINE_MEASURES].count() == alone[wide.LINES].count() == sum(r[single.SINGLE] for r in rows)
+
+
+def test_loads_are_the_same_if_too_many_lines_have_several_rows(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    usual = sorted(map(tuple, wide.vault_load_wide(spark, folder).collect()))
+    monkeypatch.setattr(single, "MOST_LISTED", 0)
+    assert sorted(map(tuple, wide.vault_load_wide(spark, folder).collect())) == usual
+
+
+def test_rows_without_key_never_count_as_single(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "k string")
+    marked = single.with_single(rows, "k").groupBy("k").agg(F.bool_or(single.SINGLE)).collect()
+    assert dict(map(tuple, marked)) == {"a": False, "b": True, None: False}
+
+
+def test_satellites_of_hubs_are_exchanged_without_hashes(spark, data_dir):
+    tables = wide.WideTables.of_lines(read_order_lines(spark, os.path.join(data_dir, "sf0.001")))
+    assert exchanges(tables["sat_product_wide"]) == ["_key", "product_id"]
