@@ -6,10 +6,10 @@ import re
 from pyspark.sql import functions as F
 
 from vaultkit.operators import single
-from vaultkit.plans import reports, upkeep, wide
+from vaultkit.plans import incremental, reports, upkeep, wide
 from vaultkit.retail import WIDE_SCHEMA
 from vaultkit.sources.feeds import read_order_lines
-from vaultkit.sources.store import work_root
+from vaultkit.sources.store import fresh_store, work_root
 
 
 def exchanges(frame):
@@ -75,3 +75,19 @@ def test_rows_without_key_never_count_as_single(spark):
 def test_satellites_of_hubs_are_exchanged_without_hashes(spark, data_dir):
     tables = wide.WideTables.of_lines(read_order_lines(spark, os.path.join(data_dir, "sf0.001")))
     assert exchanges(tables["sat_product_wide"]) == ["_key", "product_id"]
+
+
+def test_end_dates_are_the_same_if_single_versions_are_kept_apart(spark, data_dir):
+    store = fresh_store(spark, "test-apart")
+    wide.load_wide(spark, read_order_lines(spark, os.path.join(data_dir, "sf0.001")), store)
+    for name in ("sat_customer_location_wide", "sat_order_product_wide"):
+        usual, apart = wide.read_vault_table(store, name), wide.read_vault_table(store, name, apart=True)
+        assert usual.where("load_end_date is not null").count()
+        assert sorted(apart.collect(), key=str) == sorted(usual.collect(), key=str)
+
+
+def test_new_keys_are_sent_to_the_stored_ones(spark, data_dir):
+    keyed = wide.keyed_feed(read_order_lines(spark, os.path.join(data_dir, "sf0.001")))
+    hub = wide.WIDE_MODEL.hub("hub_order_wide")
+    new = incremental.new_hub_rows(keyed, keyed.where("row_id % 2 = 0"), hub)
+    assert "LeftSemi" in new._jdf.queryExecution().optimizedPlan().toString()
