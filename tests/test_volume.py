@@ -86,6 +86,14 @@ def test_end_dates_are_the_same_if_single_versions_are_kept_apart(spark, data_di
         assert sorted(apart.collect(), key=str) == sorted(usual.collect(), key=str)
 
 
+def test_repairs_take_changed_keys_from_the_rows_of_their_extract_only(spark, data_dir):
+    raw = read_order_lines(spark, os.path.join(data_dir, "sf0.001"))
+    vault = upkeep.build_vault(raw, work_root(spark, "test-repair"))
+    extract = wide.normalise_extract(raw.agg(F.max("extract_ts")).first()[0])
+    patches = upkeep.replace_extracts(vault, [extract], raw, "loaded again")
+    assert not [f for f in patches["hub_order_wide"].touched.inputFiles() if f"/{wide.STAGED}/" in f]
+
+
 def test_new_keys_are_sent_to_the_stored_ones(spark, data_dir):
     keyed = wide.keyed_feed(read_order_lines(spark, os.path.join(data_dir, "sf0.001")))
     hub = wide.WIDE_MODEL.hub("hub_order_wide")
