@@ -99,3 +99,25 @@ def test_new_keys_are_sent_to_the_stored_ones(spark, data_dir):
     hub = wide.WIDE_MODEL.hub("hub_order_wide")
     new = incremental.new_hub_rows(keyed, keyed.where("row_id % 2 = 0"), hub)
     assert "LeftSemi" in new._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hub_satellites_are_not_exchanged_per_extract(spark, data_dir, monkeypatch):
+    raw = read_order_lines(spark, os.path.join(data_dir, "sf0.001"))
+    lines = wide.accepted_lines(raw)
+    usual = wide.wide_tables(spark, os.path.join(data_dir, "sf0.001"))
+    for listed in (wide.LISTED_LINES, 7):
+        monkeypatch.setattr(wide, "LISTED_LINES", listed)
+        tables = wide.WideTables.of_lines(lines)
+        for name in ("sat_customer_wide", "sat_customer_location_wide", "sat_product_wide", "sat_order_wide"):
+            plan = tables[name]._jdf.queryExecution().executedPlan().toString()
+            assert not re.search(r"Exchange hashpartitioning\([^)]*(extract_ts|_load_date)", plan), name
+            assert sorted(tables[name].collect(), key=str) == sorted(usual[name].collect(), key=str), name
+
+
+def test_hubs_and_their_link_are_exchanged_without_hashes(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables, usual = wide.WideTables.of_lines(wide.accepted_lines(read_order_lines(spark, folder))), wide.wide_tables(spark, folder)
+    for name in ("hub_customer_wide", "hub_product_wide", "hub_order_wide", "link_order_customer_wide"):
+        plan = tables[name]._jdf.queryExecution().executedPlan().toString()
+        assert "md5" not in plan[plan.index("Exchange hashpartitioning"):], name
+        assert sorted(tables[name].collect(), key=str) == sorted(usual[name].collect(), key=str), name
