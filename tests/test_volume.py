@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from vaultkit.operators import single
+from vaultkit.operators import vault as V
 from vaultkit.plans import incremental, reports, upkeep, wide
 from vaultkit.retail import WIDE_SCHEMA
 from vaultkit.sources.feeds import read_order_lines
@@ -121,3 +122,14 @@ def test_hubs_and_their_link_are_exchanged_without_hashes(spark, data_dir):
         plan = tables[name]._jdf.queryExecution().executedPlan().toString()
         assert "md5" not in plan[plan.index("Exchange hashpartitioning"):], name
         assert sorted(tables[name].collect(), key=str) == sorted(usual[name].collect(), key=str), name
+
+
+def test_added_satellites_are_not_exchanged_per_extract(spark, data_dir):
+    lines = wide.accepted_lines(read_order_lines(spark, os.path.join(data_dir, "sf0.001")))
+    sat = upkeep.text_satellite("sat_added", wide.WIDE_MODEL.hub("hub_customer_wide"), ["region", "record_source"])
+    model = wide.WIDE_MODEL.with_satellite(sat)
+    rows = upkeep._added_rows(lines, model, sat)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(extract_ts|_load_date)", plan)
+    usual = V.satellite_rows(upkeep._keyed(lines, model), sat, history=True)
+    assert sorted(rows.collect(), key=str) == sorted(usual.collect(), key=str)
