@@ -51,6 +51,11 @@ def test_key_audits_scan_each_feed_once(spark, data_dir, audit, feeds):
     assert plan.count("Relation [") == feeds
 
 
+def test_satellite_conflicts_are_counted_without_texts(spark, data_dir):
+    exchanged = re.findall(r"Exchange hashpartitioning\([^\n]*", audits.audit_sat_conflicts(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString())
+    assert exchanged and not [e for e in exchanged if "table_name" in e]
+
+
 def test_column_pruning_reaches_the_scan(spark, data_dir):
     plan = _plan(audits.late_rows_report(spark, os.path.join(data_dir, "sf0.001")))
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))

@@ -34,6 +34,20 @@ def several_values(keys: DataFrame, count_name: str) -> DataFrame:
     return keys.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
+def several_hashes(df: DataFrame, checks: Sequence[tuple[str, str, str]], count_name: str, *more: str) -> DataFrame:
+    """Keys of several tables with two or more distinct hashes, and how many they have: ``table_name, hash_key, *more, count_name``.
+
+    A check names a table, its key column and a hash column. Like ``audited_keys``, but
+    hashes are compared as the 16 bytes that their 32 digits stand for and tables by
+    number, so that a key takes less than half the memory.
+    """
+    entries = [F.struct(F.lit(i).alias("_table"), F.unhex(key).alias("hash_key"), F.unhex(value).alias("value")) for i, (_, key, value) in enumerate(checks, 1)]
+    keys = df.select(*more, F.inline(F.array(*entries))).distinct()
+    found = keys.groupBy("_table", "hash_key", *more).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+    table = F.element_at(F.array(*[F.lit(name) for name, _, _ in checks]), F.col("_table"))
+    return found.select(table.alias("table_name"), F.lower(F.hex("hash_key")).alias("hash_key"), *more, count_name)
+
+
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose key has no parent row."""
     return child.join(parent.select(key).distinct(), key, "left_anti")

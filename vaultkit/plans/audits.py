@@ -68,9 +68,9 @@ def audit_sat_conflicts(spark: SparkSession, folder: str, load_time: str = N.DEF
     """Satellite keys receiving different hash diffs at one load time, in both models."""
     narrow = N.keyed_rows(read_narrow(spark, folder), load_time, N.DEFAULT_SOURCE)
     wide = W.accepted_rows(read_order_lines(spark, folder)).transform(key_wide).withColumn(V.BATCH, F.col("extract_ts"))
-    keys = A.audited_keys(narrow, [("sat_customer_location", "hub_customer_id", ["hd_location"])], V.BATCH).unionByName(
-        A.audited_keys(wide, [(table, key, [hash_diff]) for table, key, hash_diff in WIDE_SAT_HASHES], V.BATCH))
-    return A.several_values(keys.withColumnRenamed(V.BATCH, "load_date"), "hash_diffs")
+    conflicts = A.several_hashes(narrow, [("sat_customer_location", "hub_customer_id", "hd_location")], "hash_diffs", V.BATCH).unionByName(
+        A.several_hashes(wide, WIDE_SAT_HASHES, "hash_diffs", V.BATCH))
+    return conflicts.withColumnRenamed(V.BATCH, "load_date")
 
 
 def audit_unique_key(spark: SparkSession, folder: str) -> DataFrame:
