@@ -51,6 +51,11 @@ def test_key_audits_scan_each_feed_once(spark, data_dir, audit, feeds):
     assert plan.count("Relation [") == feeds
 
 
+def test_column_audit_does_not_exchange_attributes_per_extract(spark, data_dir):
+    plan = _plan(audits.audit_columns(spark, os.path.join(data_dir, "sf0.001")))
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*(extract_ts|_load_date)#", plan)
+
+
 def test_satellite_conflicts_are_counted_without_texts(spark, data_dir):
     exchanged = re.findall(r"Exchange hashpartitioning\([^\n]*", audits.audit_sat_conflicts(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString())
     assert exchanged and not [e for e in exchanged if "table_name" in e]
