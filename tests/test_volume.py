@@ -126,7 +126,7 @@ def test_hubs_and_their_link_are_exchanged_without_hashes(spark, data_dir):
 
 def test_added_satellites_are_not_exchanged_per_extract(spark, data_dir):
     lines = wide.accepted_lines(read_order_lines(spark, os.path.join(data_dir, "sf0.001")))
-    sat = upkeep.text_satellite("sat_added", wide.WIDE_MODEL.hub("hub_customer_wide"), ["region", "record_source"])
+    sat = upkeep.text_satellite("sat_added", wide.WIDE_MODEL.hub("hub_customer_wide"), ["region", "customer_id"])
     model = wide.WIDE_MODEL.with_satellite(sat)
     rows = upkeep._added_rows(lines, model, sat)
     plan = rows._jdf.queryExecution().executedPlan().toString()
