@@ -56,6 +56,11 @@ def test_column_audit_does_not_exchange_attributes_per_extract(spark, data_dir):
     assert not re.search(r"Exchange hashpartitioning\([^\n]*(extract_ts|_load_date)#", plan)
 
 
+def test_column_audit_builds_tables_for_keys_at_fault_only(spark, data_dir):
+    plan = audits.audit_columns(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == len(wide.WIDE_MODEL.table_names())
+
+
 def test_satellite_conflicts_are_counted_without_texts(spark, data_dir):
     exchanged = re.findall(r"Exchange hashpartitioning\([^\n]*", audits.audit_sat_conflicts(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString())
     assert exchanged and not [e for e in exchanged if "table_name" in e]

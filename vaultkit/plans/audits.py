@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultkit.functions.keys import hash_key
-from vaultkit.model import HASH_LENGTH
+from vaultkit.functions.keys import hash_key, normalise
+from vaultkit.model import HASH_LENGTH, Hub, Link, Satellite
 from vaultkit.operators import audit as A
 from vaultkit.operators import vault as V
 from vaultkit.plans import narrow as N
 from vaultkit.plans import wide as W
 from vaultkit.retail import WIDE_MODEL, key_wide
 from vaultkit.sources.feeds import read_customer_updates, read_narrow, read_order_lines, read_product_updates
+from vaultkit.sources.store import stored
 
 # Hub tables of the narrow model with their hash key and business key text.
 NARROW_HUB_KEYS = (
@@ -114,14 +117,54 @@ def column_rules(name: str, columns: list[str]) -> tuple[list[str], dict[str, in
     return not_null, limits
 
 
+def _breaks_rule(name: str) -> Column:
+    """Whether a line has a value that breaks a rule of the table, if the table takes it over.
+
+    Hash columns are left out: they are digests of texts that are never null.
+    """
+    spec = WIDE_MODEL.spec(name)
+    sources = {"load_date": "extract_ts", "record_source": "record_source"}
+    if isinstance(spec, Satellite):
+        sources |= dict(spec.attributes)
+    elif isinstance(spec, Hub):
+        sources[spec.business_key] = spec.source
+    not_null, limits = column_rules(name, list(sources))
+    broken = [F.col(sources[c]).isNull() for c in not_null if c in sources]
+    broken += [F.coalesce(F.length(sources[c]) > n, F.lit(False)) for c, n in limits.items() if c in sources]
+    return reduce(Column.__or__, broken)
+
+
+def _key_texts(name: str) -> list[Column]:
+    """What tells the keys of a table apart, made from a line without hashing."""
+    spec = WIDE_MODEL.spec(name)
+    if name in (W.LINES, W.LINE_MEASURES):
+        return [F.col("row_id")]
+    parents = spec.parents if isinstance(spec, Link) else (spec.key,)
+    return [normalise(hub.source) for hub in WIDE_MODEL.hubs if hub.key in parents]
+
+
 def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of the declared not-null rules and text limits, per wide table and column."""
-    tables = W.wide_tables(spark, folder, materialize=True)
+    """Violations of the declared not-null rules and text limits, per wide table and column.
+
+    All values in a table come from lines of the row's key. So every line is checked
+    first, and a table is built for the keys that have a line at fault; the rows
+    of other keys cannot break a rule. That way hardly any line is exchanged.
+    """
+    names = WIDE_MODEL.table_names()
+    raw = read_order_lines(spark, folder)
+    cols = [c for c in raw.columns if c in {*W.LINE_KEY, "order_id", "record_source", *W.feed_columns(WIDE_MODEL, names)}]
+    faults = F.array_compact(F.array(*[F.when(_breaks_rule(name), F.lit(name)) for name in names]))
+    lines = stored(W.accepted_rows(raw).select(*cols, faults.alias("_faults")), "checked-lines")
+    # Written for its size, so that few keys are sent to the lines and not the other way round.
+    at_fault = stored(lines.where(F.size("_faults") > 0), "lines-at-fault")
+    unread = {f.name: F.lit(None).cast(f.dataType) for f in raw.schema if f.name not in cols}
     parts = []
-    for name in WIDE_MODEL.table_names():
-        df = tables[name]
-        not_null, limits = column_rules(name, df.columns)
-        parts.append(A.column_violations(df, name, not_null, limits))
+    for name in names:
+        texts = {f"_key{i}": text for i, text in enumerate(_key_texts(name))}
+        faulty = at_fault.where(F.array_contains("_faults", name)).select(*[text.alias(c) for c, text in texts.items()])
+        own = lines.withColumns(texts).join(faulty, list(texts), "left_semi").select(*cols)
+        table = W.WideTables.of_lines(W.distinct_by_order(own.withColumns(unread)))[name]
+        parts.append(A.column_violations(table, name, *column_rules(name, table.columns)))
     return _union(parts)
 
 
